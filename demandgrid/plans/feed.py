@@ -103,7 +103,7 @@ def refresh_weekly_matrix_after_merge(spark: SparkSession, root: str) -> DataFra
     return merge.dense_week_cells(merge.read_week_cells(spark, cells), YEAR_END)
 
 
-def _classified_sql() -> str:
+def classified_lines_sql() -> str:
     """SQL stating the line classification: one row per non-header line with its reason."""
     trim = "regexp_replace({}, '^[\\s\\x{{FEFF}}]+|[\\s\\x{{FEFF}}]+$', '', 'g')"
     fields = f"list_transform(string_split(text, '|'), lambda x: {trim.format('x')})"
@@ -153,7 +153,7 @@ acc AS (
 )"""
 
 
-LOAD_SALES_EXTRACT_SQL = f"WITH {_classified_sql()}\nSELECT * FROM acc"
+LOAD_SALES_EXTRACT_SQL = f"WITH {classified_lines_sql()}\nSELECT * FROM acc"
 
 PARSE_DATE_SQL = """
 WITH f AS (
@@ -169,7 +169,7 @@ FROM f WHERE len(flds) >= 3
 """
 
 FEED_FILE_AUDIT_SQL = f"""
-WITH {_classified_sql()},
+WITH {classified_lines_sql()},
 counts AS (
   SELECT file_name, received_at,
          COUNT(*) FILTER (WHERE status = 'accepted') AS accepted,
@@ -190,13 +190,13 @@ LEFT JOIN firsts fi ON c.file_name = fi.file_name
 """
 
 FEED_REJECT_REASONS_SQL = f"""
-WITH {_classified_sql()}
+WITH {classified_lines_sql()}
 SELECT reason, COUNT(*) AS lines, COUNT(DISTINCT (file_name, received_at)) AS copies
 FROM cl WHERE status = 'rejected' GROUP BY reason
 """
 
 MERGE_SALES_FEED_SQL = f"""
-WITH {_classified_sql()},
+WITH {classified_lines_sql()},
 latest AS (SELECT file_name, MAX(received_at) AS received_at FROM sales_feed GROUP BY 1),
 src AS (
   SELECT a.Loc, a.Sku, a.Fecha, CASE WHEN COUNT(a.Uni) = COUNT(*) THEN SUM(a.Uni) END AS units

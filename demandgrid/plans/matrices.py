@@ -174,7 +174,7 @@ def sample_series_keys(spark: SparkSession, root: str, fraction: float = 0.01, s
     )
 
 
-def _cells_sql(period: Period, week_year: str = "calendar", nulls: str = "propagate") -> str:
+def dense_cells_sql(period: Period, week_year: str = "calendar", nulls: str = "propagate") -> str:
     """SQL for the dense long cells of a period: pairs times labels, zero-filled."""
     year = "year(Fecha)" if week_year == "calendar" else "isoyear(Fecha)"
     day_total = "CASE WHEN COUNT(Uni) = COUNT(*) THEN SUM(Uni) END" if nulls == "propagate" else "SUM(Uni)"
@@ -197,15 +197,15 @@ def _wide_sql(period: Period, nulls: str = "propagate") -> str:
     cells = ",\n       ".join(
         f"CAST(SUM(units) FILTER (WHERE week = '{label}') AS BIGINT) AS {label}" for label in period_labels(period)
     )
-    return f"WITH c AS ({_cells_sql(period, nulls=nulls)})\nSELECT Loc, Sku,\n       {cells}\nFROM c GROUP BY Loc, Sku"
+    return f"WITH c AS ({dense_cells_sql(period, nulls=nulls)})\nSELECT Loc, Sku,\n       {cells}\nFROM c GROUP BY Loc, Sku"
 
 
 WEEKLY_TRAIN_MATRIX_SQL = _wide_sql(TRAIN)
 WEEKLY_TEST_MATRIX_SQL = _wide_sql(TEST)
 WEEKLY_MATRIX_SKIP_NULLS_SQL = _wide_sql(TEST, nulls="skip")
 WEEKLY_MATRIX_FROM_DAILY_SQL = _wide_sql(TEST)
-WEEKLY_MATRIX_ISO_SQL = f"SELECT Loc, Sku, week, units FROM ({_cells_sql(YEAR_CROSSING, 'iso')})"
-WEEKLY_MATRIX_CALENDAR_YEAR_SQL = f"SELECT Loc, Sku, week, units FROM ({_cells_sql(YEAR_CROSSING)})"
+WEEKLY_MATRIX_ISO_SQL = f"SELECT Loc, Sku, week, units FROM ({dense_cells_sql(YEAR_CROSSING, 'iso')})"
+WEEKLY_MATRIX_CALENDAR_YEAR_SQL = f"SELECT Loc, Sku, week, units FROM ({dense_cells_sql(YEAR_CROSSING)})"
 
 WEEKLY_TOTALS_SQL = """
 WITH d AS (SELECT Loc, Sku, Fecha, CASE WHEN COUNT(Uni) = COUNT(*) THEN SUM(Uni) END AS units
@@ -222,7 +222,7 @@ ORDER_MATRIX_COLUMNS_SQL = (
 )
 
 ZERO_WEEK_SHARE_SQL = f"""
-WITH c AS ({_cells_sql(TRAIN)})
+WITH c AS ({dense_cells_sql(TRAIN)})
 SELECT Loc, Sku, CAST(COUNT(*) FILTER (WHERE units = 0) AS INTEGER) AS zero_weeks,
        CAST(COUNT(*) FILTER (WHERE units > 0) AS INTEGER) AS positive_weeks,
        COUNT(*) FILTER (WHERE units = 0) / 52.0 AS zero_share
@@ -230,7 +230,7 @@ FROM c GROUP BY Loc, Sku
 """
 
 ROLLING_4_WEEK_UNITS_SQL = f"""
-WITH c AS ({_cells_sql(TRAIN)})
+WITH c AS ({dense_cells_sql(TRAIN)})
 SELECT Loc, Sku, week, units,
        CAST(SUM(units) OVER (PARTITION BY Loc, Sku ORDER BY week_pos ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
             AS BIGINT) AS rolling_4
@@ -238,14 +238,14 @@ FROM c
 """
 
 WEEK_OVER_WEEK_CHANGE_SQL = f"""
-WITH c AS ({_cells_sql(TRAIN)})
+WITH c AS ({dense_cells_sql(TRAIN)})
 SELECT Loc, Sku, week, units, LAG(units) OVER (PARTITION BY Loc, Sku ORDER BY week_pos) AS previous,
        units - LAG(units) OVER (PARTITION BY Loc, Sku ORDER BY week_pos) AS change
 FROM c
 """
 
 CUMULATIVE_UNITS_SQL = f"""
-WITH c AS ({_cells_sql(TRAIN)})
+WITH c AS ({dense_cells_sql(TRAIN)})
 SELECT Loc, Sku, week, units,
        CAST(SUM(units) OVER (PARTITION BY Loc, Sku ORDER BY week_pos ROWS UNBOUNDED PRECEDING) AS BIGINT)
          AS cumulative

@@ -61,9 +61,9 @@ FROM unit_sales WHERE CAST(loaded_at AS DATE) - Fecha > 7
 
 
 def _first_copy_sql() -> str:
-    from demandgrid.plans.feed import _classified_sql
+    from demandgrid.plans.feed import classified_lines_sql
 
-    return f"""WITH {_classified_sql()},
+    return f"""WITH {classified_lines_sql()},
 firsts AS (SELECT file_name, MIN(received_at) AS received_at FROM sales_feed GROUP BY 1),
 kept AS (SELECT a.* FROM acc a JOIN firsts f ON a.file_name = f.file_name AND a.received_at = f.received_at)"""
 
