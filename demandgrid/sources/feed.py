@@ -70,7 +70,8 @@ def classify(feed: DataFrame) -> DataFrame:
     fields = split_fields(F.col("_text"))
 
     def field(name: str) -> Column:
-        return F.try_element_at(F.col("_fields"), F.col(f"_pos_{name}"))
+        pos = F.col(f"_pos_{name}")
+        return F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
 
     staged = joined.withColumn("_fields", fields).select(
         "*",

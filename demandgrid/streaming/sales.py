@@ -59,9 +59,13 @@ def weekly_totals_by_event_time(sales: DataFrame, watermark: str = "14 days") ->
     """Weekly units per store and product by sale day, closed once the watermark passes the week.
 
     Weeks run Monday to Sunday (tumbling 7-day windows shifted 4 days from the
-    Thursday epoch). A row whose sale day is older than the watermark when it
-    arrives, or that has no sale day, is dropped; a week is emitted once, after
-    the watermark passes its end, and its state is then released.
+    Thursday epoch). The watermark trails the latest sale day seen by
+    ``watermark``. A week is emitted once, in the first load after the
+    watermark passes its end, and its state is then released. A row of a week
+    that had already ended under the watermark of the load before the previous
+    one is dropped (Spark checks late rows against that earlier watermark, so a
+    row in the load right after an advance can still be counted); rows without
+    a sale day are dropped too.
     """
     event = F.col(SALES.day).cast("timestamp")
     return (
