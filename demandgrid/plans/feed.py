@@ -27,21 +27,15 @@ def write_extract(feed: DataFrame, out: str) -> None:
     """Classify every line once and write accepted and rejected lines in one pass.
 
     The output is partitioned by status: ``status=accepted`` is the sales table,
-    ``status=rejected`` the quarantine with each line's text and reason. Empty
-    lines are skipped, neither accepted nor rejected.
+    ``status=rejected`` the quarantine with each line's text and reason, and
+    ``status=empty`` keeps only the keys of skipped empty lines. Readers select
+    a status by partition pruning, so the classification is evaluated once per
+    line, never re-evaluated inside a filter.
     """
-    classified = feed_src.classify(feed).where(F.col("status") != "empty")
-    classified.select(
-        *feed_src.COPY_KEY,
-        "line_no",
-        "Loc",
-        "Sku",
-        "Fecha",
-        "Uni",
-        F.when(F.col("status") == "rejected", F.col("line")).alias("line"),
-        "reason",
-        "status",
-    ).write.mode("overwrite").partitionBy("status").parquet(out)
+    classified = feed_src.classify(feed)
+    classified.select(*feed_src.COPY_KEY, "line_no", "Loc", "Sku", "Fecha", "Uni", "line", "reason", "status").write.mode(
+        "overwrite"
+    ).partitionBy("status").parquet(out)
 
 
 def read_extract(spark: SparkSession, out: str, status: str = "accepted") -> DataFrame:

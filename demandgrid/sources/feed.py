@@ -31,18 +31,27 @@ COPY_KEY = ["file_name", "received_at"]
 REASONS = ("bad_header", "field_count", "bad_store", "bad_product", "bad_date", "bad_units")
 
 # White space and byte-order marks stripped from both ends of lines and fields.
-_EDGES = "^[\\s\ufeff]+|[\\s\ufeff]+$"
+_EDGES = " \t\n\r\x0b\x0c\ufeff"
 _DIGITS = "^[0-9]+$"
 _NUMBER = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 
 def strip_edges(c: Column) -> Column:
-    return F.regexp_replace(c, _EDGES, "")
+    return F.btrim(c, F.lit(_EDGES))
+
+
+def split_raw(text: Column) -> Column:
+    """Pipe-separated fields of a line, untrimmed; empty fields kept."""
+    return F.split(text, "[|]", -1)
 
 
 def split_fields(text: Column) -> Column:
-    """Pipe-separated fields of a cleaned line, each trimmed; empty fields kept."""
-    return F.transform(F.split(text, "[|]", -1), strip_edges)
+    """Pipe-separated fields of a cleaned line, each trimmed; empty fields kept.
+
+    Used for header lines only: the lambda is evaluated outside generated code,
+    so data lines trim just the four fields they use (see :func:`classify`).
+    """
+    return F.transform(split_raw(text), strip_edges)
 
 
 def headers(feed: DataFrame) -> DataFrame:
@@ -63,15 +72,18 @@ def classify(feed: DataFrame) -> DataFrame:
     """Every non-header line with its status, reason and typed fields.
 
     Columns: ``file_name, received_at, line_no, line, status, reason, Loc, Sku,
-    Fecha, Uni``. Typed fields are set only on accepted lines.
+    Fecha, Uni``. Typed fields are what could be parsed; on an accepted line
+    all are valid. The typed fields are not masked by the status, because each
+    reference to the status would repeat the whole chain of checks once the
+    optimizer inlines it.
     """
     lines = feed.where(F.col("line_no") != 1).withColumn("_text", strip_edges(F.col("line")))
     joined = lines.join(headers(feed), COPY_KEY, "left")
-    fields = split_fields(F.col("_text"))
+    fields = split_raw(F.col("_text"))
 
     def field(name: str) -> Column:
         pos = F.col(f"_pos_{name}")
-        return F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
+        return strip_edges(F.when(pos > 0, F.try_element_at(F.col("_fields"), pos)))
 
     staged = joined.withColumn("_fields", fields).select(
         "*",
@@ -110,8 +122,7 @@ def classify(feed: DataFrame) -> DataFrame:
         .when(F.col("reason").isNull(), F.lit("accepted"))
         .otherwise(F.lit("rejected"))
     )
-    accepted = F.col("status") == "accepted"
-    return (
+    out = (
         typed.withColumn("reason", reason)
         .withColumn("status", status)
         .select(
@@ -120,12 +131,16 @@ def classify(feed: DataFrame) -> DataFrame:
             "line",
             "status",
             "reason",
-            F.when(accepted, F.col("_loc")).alias("Loc"),
-            F.when(accepted, F.col("_sku")).alias("Sku"),
-            F.when(accepted, F.col("_day")).alias("Fecha"),
-            F.when(accepted, F.col("_uni")).alias("Uni"),
+            F.col("_loc").alias("Loc"),
+            F.col("_sku").alias("Sku"),
+            F.col("_day").alias("Fecha"),
+            F.col("_uni").alias("Uni"),
         )
     )
+    # A one-element generator is a boundary the optimizer does not push filters
+    # through: a later filter on status then reads the classified row instead of
+    # inlining (and repeating) the whole chain of checks.
+    return out.select(F.inline(F.array(F.struct(*[F.col(c) for c in out.columns]))))
 
 
 def accepted_lines(classified: DataFrame) -> DataFrame:
@@ -152,12 +167,13 @@ def first_copies(feed: DataFrame) -> DataFrame:
 
 def feed_dates(feed: DataFrame) -> DataFrame:
     """The date field (third) of every data line with at least three fields, parsed strictly."""
-    lines = feed.where(F.col("line_no") != 1).withColumn("_fields", split_fields(strip_edges(F.col("line"))))
+    lines = feed.where(F.col("line_no") != 1).withColumn("_fields", split_raw(strip_edges(F.col("line"))))
+    third = strip_edges(F.element_at("_fields", 3))
     return lines.where(F.size("_fields") >= 3).select(
         *COPY_KEY,
         "line_no",
-        F.element_at("_fields", 3).alias("text"),
-        parse_date(F.element_at("_fields", 3)).alias("Fecha"),
+        third.alias("text"),
+        parse_date(third).alias("Fecha"),
     )
 
 
