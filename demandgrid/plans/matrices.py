@@ -251,3 +251,30 @@ SELECT Loc, Sku, week, units,
          AS cumulative
 FROM c
 """
+
+
+def daily_matrix_test(spark: SparkSession, root: str) -> DataFrame:
+    """Wide daily matrix of the test period: Loc, Sku, then Fecha_<yyyy>_<MM>_<dd> for each of its 84 days.
+
+    Absent days are 0 and a day voided by a null unit row stays null; this is
+    the input the weekly roll-up from daily columns reads.
+    """
+    return matrices.daily_matrix(unit_sales(spark, root), TEST)
+
+
+def _daily_matrix_sql(period: Period) -> str:
+    cells = ",\n       ".join(
+        f"CASE WHEN COUNT(*) FILTER (WHERE Fecha = DATE '{d}') = 0 THEN 0 "
+        f"ELSE CAST(MAX(units) FILTER (WHERE Fecha = DATE '{d}') AS BIGINT) END AS {matrices.day_column(d)}"
+        for d in period.dates()
+    )
+    return f"""
+WITH d AS (SELECT Loc, Sku, Fecha, CASE WHEN COUNT(Uni) = COUNT(*) THEN SUM(Uni) END AS units
+           FROM unit_sales WHERE Fecha BETWEEN DATE '{period.start}' AND DATE '{period.end}' GROUP BY 1, 2, 3)
+SELECT Loc, Sku,
+       {cells}
+FROM d GROUP BY Loc, Sku
+"""
+
+
+DAILY_MATRIX_TEST_SQL = _daily_matrix_sql(TEST)
