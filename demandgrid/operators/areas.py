@@ -23,16 +23,22 @@ from demandgrid.model import SALES, Columns, Period
 from demandgrid.operators.totals import filter_dates
 
 
-def stores_in(catalog: DataFrame, region: int, plaza: str | None = None) -> DataFrame:
-    """Distinct ``LOC`` of the catalogue rows of a region, or of one plaza inside it.
+def area_listings(catalog: DataFrame, region: int, plaza: str | None = None) -> DataFrame:
+    """``LOC`` of every catalogue row of a region, or of one plaza inside it (repeats kept).
 
     The plaza is matched exactly (case, accents and spaces matter) and always
-    within its region; null regions and plazas never match.
+    within its region; null regions and plazas never match. A semi-join needs
+    no de-duplication, so this feeds :func:`sales_in_stores` directly.
     """
     cond = F.col("REGION") == F.lit(region)
     if plaza is not None:
         cond = cond & (F.col("PLAZA") == F.lit(plaza))
-    return catalog.where(cond).select("LOC").distinct()
+    return catalog.where(cond).select("LOC")
+
+
+def stores_in(catalog: DataFrame, region: int, plaza: str | None = None) -> DataFrame:
+    """Distinct ``LOC`` of the catalogue rows of a region, or of one plaza inside it."""
+    return area_listings(catalog, region, plaza).distinct()
 
 
 def sales_in_stores(sales: DataFrame, stores: DataFrame, cols: Columns = SALES) -> DataFrame:
@@ -53,7 +59,7 @@ def area_series(
     One row per observed ``(Sku, Fecha)``; null keys form their own groups; the
     sum skips null units and is null only when all are null. Sparse: no calendar fill.
     """
-    kept = sales_in_stores(sales, stores_in(catalog, region, plaza), cols)
+    kept = sales_in_stores(sales, area_listings(catalog, region, plaza), cols)
     return kept.groupBy(cols.product, cols.day).agg(sum_units(cols.units).alias("units"))
 
 

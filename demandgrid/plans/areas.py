@@ -37,7 +37,7 @@ STORES_IN_PLAZA_SQL = "SELECT DISTINCT LOC FROM store_catalog WHERE REGION = 1 A
 
 def sales_in_stores(spark: SparkSession, root: str) -> DataFrame:
     """Sales rows of region 1's stores, unchanged and with repeats kept."""
-    return areas.sales_in_stores(unit_sales(spark, root), areas.stores_in(store_catalog(spark, root), REGION))
+    return areas.sales_in_stores(unit_sales(spark, root), areas.area_listings(store_catalog(spark, root), REGION))
 
 
 SALES_IN_STORES_SQL = """
