@@ -22,7 +22,7 @@ from demandgrid.sources.tables import store_catalog, unit_sales
 HISTORY = Period("history", date(2022, 12, 26), date(2025, 1, 5))
 # The period the missing-day report checks: it runs past the end of the history.
 RECENT = Period("recent", date(2024, 11, 18), date(2025, 1, 5))
-# Last day of the loaded history, the reference day for idle days.
+# Last day of the loaded history; idle days count up to it.
 HISTORY_END = date(2024, 12, 15)
 
 
