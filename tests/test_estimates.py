@@ -49,3 +49,18 @@ def test_heavy_products(spark):
     got = {r["Sku"]: r["share_est"] for r in quality.approx_heavy_products(spark, root).collect()}
     assert all(k in got for k, s in share.items() if s >= 0.011)
     assert all(share[k] >= 0.009 and abs(v - share[k]) <= 0.001 for k, v in got.items())
+
+
+def test_series_sample_size_and_repeatability(spark):
+    from demandgrid.plans import matrices as matrix_jobs
+
+    root = os.path.join(data_root(), "sf0.1")
+    population = duckdb.sql(
+        f"SELECT COUNT(*) FROM (SELECT DISTINCT Loc, Sku FROM '{root}/unit_sales.parquet' "
+        "WHERE Fecha BETWEEN DATE '2023-02-20' AND DATE '2024-02-18')"
+    ).fetchall()[0][0]
+    first = sorted((r["Loc"], r["Sku"] if r["Sku"] is not None else -1) for r in matrix_jobs.sample_series_keys(spark, root).collect())
+    again = sorted((r["Loc"], r["Sku"] if r["Sku"] is not None else -1) for r in matrix_jobs.sample_series_keys(spark, root).collect())
+    expected = 0.01 * population
+    assert abs(len(first) - expected) <= 4 * math.sqrt(expected) + 1
+    assert first == again and len(set(first)) == len(first)
