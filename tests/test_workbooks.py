@@ -94,3 +94,38 @@ def test_unreadable_sheet_names_file_and_sheet(spark):
     with pytest.raises(Exception) as err:
         wb.read_sheet(df, wb.STORE_SHEET).collect()
     assert "broken.xlsx" in str(err.value) and "CatLoc" in str(err.value)
+
+
+def _sheet_rows_by_regex(root):
+    """Data rows per (file, sheet) counted straight from the sheet XML, as a cross-check."""
+    import os
+    import re
+
+    import duckdb
+
+    counts = {}
+    path = os.path.join(root, "workbooks.parquet")
+    for file_name, content in duckdb.sql(f"SELECT file_name, content FROM '{path}'").fetchall():
+        book = zipfile.ZipFile(io.BytesIO(content))
+        names = re.findall(r'<sheet name="([^"]+)"', book.read("xl/workbook.xml").decode())
+        for i, name in enumerate(names, start=1):
+            xml = book.read(f"xl/worksheets/sheet{i}.xml").decode()
+            counts[(file_name, name)] = len(re.findall(r'<row r="(\d+)"', xml)) - 1
+    return counts
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_loaded_sheets_match_rows_in_the_files(spark, folder):
+    import os
+
+    from conftest import data_root
+    from demandgrid.sources.tables import workbooks
+
+    root = os.path.join(data_root(), folder)
+    expected = _sheet_rows_by_regex(root)
+    books = workbooks(spark, root)
+    listed = {(r["file_name"], r["sheet_name"]): r["data_rows"] for r in wb.sheet_list(books).collect()}
+    assert listed == expected
+    for sheet in (wb.STORE_SHEET, wb.INVENTORY_SHEET, wb.PRODUCT_SHEET):
+        got = {r[0]: r[1] for r in wb.read_sheet(books, sheet).groupBy("file_name").count().collect()}
+        assert got == {f: n for (f, s), n in expected.items() if s == sheet[0]}
