@@ -13,8 +13,10 @@ nothing is lost or counted twice. Rules that depend on earlier input (a re-sent
 file counts once) read only what batches with a smaller id recorded, so a
 replay sees the same history it saw the first time.
 
-Running totals are kept as per-batch deltas, which are mergeable; the current
-result is their aggregate (:func:`day_totals`, :func:`region_day_totals`).
+Day totals are updated in place: each batch adds its deltas to the week
+partitions it touches and marks them with its batch id. Region totals count
+distinct stores, which is not additive across batches, so they are kept as
+per-batch store-level deltas and aggregated on read (:func:`region_day_totals`).
 """
 
 from __future__ import annotations
@@ -109,10 +111,52 @@ def _first_copy_lines(spark: SparkSession, batch: DataFrame, copies_path: str, b
     return accepted.join(firsts, feed_src.COPY_KEY, "left_semi")
 
 
+CURRENT_SCHEMA = (
+    "Loc bigint, Sku bigint, Fecha date, units bigint, null_units bigint, lines bigint, "
+    "applied_batch bigint, week_start date"
+)
+
+
+def _apply_to_current(spark: SparkSession, deltas: DataFrame, current_path: str, batch_id: int) -> None:
+    """Add a batch's deltas to the current day totals, rewriting only the weeks they touch.
+
+    Each week partition records the last batch applied to it; a replayed batch
+    finds its weeks already marked and leaves them as they are, so totals are
+    added exactly once. The touched weeks (bounded by the calendar) come to the
+    driver to prune the read to their partitions.
+    """
+    keyed = deltas.withColumn("week_start", F.date_trunc("week", F.col("Fecha")).cast("date")).checkpoint(eager=True)
+    weeks = [r[0] for r in keyed.select("week_start").distinct().collect()]
+    if not weeks:
+        return
+    current = read_table_or_empty(spark, current_path, CURRENT_SCHEMA).where(F.col("week_start").isin(weeks))
+    applied = {r[0] for r in current.where(F.col("applied_batch") >= batch_id).select("week_start").distinct().collect()}
+    todo = [w for w in weeks if w not in applied]
+    if not todo:
+        return
+    merged = (
+        current.where(F.col("week_start").isin(todo))
+        .select("Loc", "Sku", "Fecha", "units", "null_units", "lines", "week_start")
+        .unionByName(keyed.where(F.col("week_start").isin(todo)))
+        .groupBy("Loc", "Sku", "Fecha", "week_start")
+        .agg(F.sum("units").alias("units"), F.sum("null_units").alias("null_units"), F.sum("lines").alias("lines"))
+        .withColumn("applied_batch", F.lit(batch_id).cast("bigint"))
+        .checkpoint(eager=True)
+    )
+    merged.select("Loc", "Sku", "Fecha", "units", "null_units", "lines", "applied_batch", "week_start").write.mode(
+        "overwrite"
+    ).option("partitionOverwriteMode", "dynamic").partitionBy("week_start").parquet(current_path)
+
+
 def ingest_day_totals(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> None:
-    """Keep per-batch deltas of day totals per store, product and day, re-sent files counted once."""
+    """Keep day totals per store, product and day up to date in place; re-sent files counted once.
+
+    Each batch logs its deltas (partitioned by batch id) and adds them to the
+    current table ``out/current``, rewriting only the week partitions it touches.
+    """
     copies_path = os.path.join(out, "copies")
     deltas_path = os.path.join(out, "deltas")
+    current_path = os.path.join(out, "current")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = _first_copy_lines(spark, batch, copies_path, batch_id)
@@ -122,14 +166,26 @@ def ingest_day_totals(spark: SparkSession, source: str, out: str, files_per_batc
             F.count(F.lit(1)).alias("lines"),
         )
         _write_batch(deltas, deltas_path, batch_id)
+        logged = read_table_or_empty(spark, deltas_path, DELTAS_SCHEMA).where(F.col("batch_id") == batch_id)
+        _apply_to_current(spark, logged.drop("batch_id"), current_path, batch_id)
 
     _run(feed_stream(spark, source, files_per_batch), handle, os.path.join(out, "_checkpoint"), "day_totals")
 
 
+DELTAS_SCHEMA = "Loc bigint, Sku bigint, Fecha date, units bigint, null_units bigint, lines bigint, batch_id bigint"
+
+
 def day_totals(spark: SparkSession, out: str) -> DataFrame:
-    """Current day totals: units null when any counted line had null units."""
-    schema = "Loc bigint, Sku bigint, Fecha date, units bigint, null_units bigint, lines bigint, batch_id bigint"
-    deltas = read_table_or_empty(spark, os.path.join(out, "deltas"), schema)
+    """Current day totals from the in-place table: units null when any counted line had null units."""
+    current = read_table_or_empty(spark, os.path.join(out, "current"), CURRENT_SCHEMA)
+    return current.select(
+        "Loc", "Sku", "Fecha", F.when(F.col("null_units") == 0, F.col("units")).alias("units"), "lines"
+    )
+
+
+def day_totals_from_log(spark: SparkSession, out: str) -> DataFrame:
+    """The same totals recomputed from the per-batch delta log, to audit the in-place table."""
+    deltas = read_table_or_empty(spark, os.path.join(out, "deltas"), DELTAS_SCHEMA)
     return deltas.groupBy("Loc", "Sku", "Fecha").agg(
         F.when(F.sum("null_units") == 0, F.sum("units")).alias("units"), F.sum("lines").alias("lines")
     )

@@ -52,6 +52,27 @@ def test_day_totals_count_a_resent_file_once(spark, scratch_dir):
     feed_stream.ingest_day_totals(spark, source, out, files_per_batch=1)
     got = {(r["Loc"], r["Sku"], r["Fecha"]): (r["units"], r["lines"]) for r in feed_stream.day_totals(spark, out).collect()}
     assert got == {(1, 7, date(2024, 12, 9)): (None, 3)}
+    logged = {(r["Loc"], r["Sku"], r["Fecha"]): (r["units"], r["lines"]) for r in feed_stream.day_totals_from_log(spark, out).collect()}
+    assert logged == got
+
+
+def test_replayed_batch_is_not_added_twice(spark, scratch_dir):
+    """Applying the same batch's deltas again leaves the in-place totals unchanged."""
+    out = os.path.join(scratch_dir, "current")
+    deltas = spark.createDataFrame(
+        [(1, 7, date(2024, 12, 9), 5, 0, 2), (1, 8, date(2024, 12, 16), 1, 0, 1)],
+        "Loc long, Sku long, Fecha date, units long, null_units long, lines long",
+    )
+    feed_stream._apply_to_current(spark, deltas, out, 0)
+    feed_stream._apply_to_current(spark, deltas, out, 0)
+    more = spark.createDataFrame([(1, 7, date(2024, 12, 10), 3, 0, 1)], deltas.schema)
+    feed_stream._apply_to_current(spark, more, out, 1)
+    rows = spark.read.parquet(out).select("Loc", "Sku", "Fecha", "units").collect()
+    assert sorted(tuple(r) for r in rows) == [
+        (1, 7, date(2024, 12, 9), 5),
+        (1, 7, date(2024, 12, 10), 3),
+        (1, 8, date(2024, 12, 16), 1),
+    ]
 
 
 SALES_SCHEMA = "Loc long, Sku long, Fecha date, Uni long, loaded_at timestamp_ntz"
