@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from demandgrid.functions.dates import label_of, period_labels
 from demandgrid.model import SALES, Columns, Period
-from demandgrid.operators.totals import daily_totals, day_maps, filter_dates
+from demandgrid.operators.totals import daily_totals, day_maps, day_total, filter_dates, split_periods
 
 KEY_COLUMNS = ("Loc", "Sku")
 
@@ -65,6 +65,48 @@ def weekly_matrix(
     return days.groupBy(cols.store, cols.product).agg(*cells)
 
 
+def weekly_matrices(
+    sales: DataFrame,
+    periods: list[Period],
+    week_year: str = "calendar",
+    nulls: str = "propagate",
+    cols: Columns = SALES,
+) -> DataFrame:
+    """Weekly cells of several disjoint periods from one scan of the sales.
+
+    Rows are tagged with their period, day totals are grouped by period too,
+    and one pass per (period, pair) fills cells ``_c0``, ``_c1``, ... with each
+    period's weeks in calendar order. :func:`period_matrix` cuts one period's
+    wide matrix out of the result. Scanning once matters when the history is
+    large and several periods are built together.
+    """
+    tagged = split_periods(sales, periods, cols)
+    days = tagged.groupBy("period", cols.store, cols.product, cols.day).agg(
+        day_total(cols.units, nulls).alias("units")
+    )
+    index = None
+    for p in periods:
+        branch = F.col("period") == F.lit(p.name)
+        index = F.when(branch, week_index(cols.day, p, week_year)) if index is None else index.when(
+            branch, week_index(cols.day, p, week_year)
+        )
+    width = max(len(period_labels(p, week_year)) for p in periods)
+    units = F.coalesce(F.col("units"), F.lit(0))
+    cells = [
+        F.coalesce(F.sum(F.when(F.col("_w") == i, units)), F.lit(0)).cast("bigint").alias(f"_c{i}")
+        for i in range(width)
+    ]
+    return days.withColumn("_w", index).groupBy("period", cols.store, cols.product).agg(*cells)
+
+
+def period_matrix(combined: DataFrame, period: Period, week_year: str = "calendar", cols: Columns = SALES):
+    """One period's wide matrix out of :func:`weekly_matrices`."""
+    labels = period_labels(period, week_year)
+    return combined.where(F.col("period") == F.lit(period.name)).select(
+        cols.store, cols.product, *[F.col(f"_c{i}").alias(label) for i, label in enumerate(labels)]
+    )
+
+
 def matrix_to_long(matrix: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Long form of a wide matrix: ``keys, week, week_pos, units``, one row per cell.
 
