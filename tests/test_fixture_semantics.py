@@ -152,3 +152,19 @@ def test_traces_and_order(sales, catalog):
 def test_split_periods_rejects_overlap(sales):
     with pytest.raises(ValueError):
         totals.split_periods(sales, [TRAIN, Period("x", date(2024, 2, 1), date(2024, 3, 1))])
+
+
+def test_pivot_has_one_column_per_observed_day(sales):
+    daily = totals.daily_totals(sales.where(F.col("Fecha").isNotNull()), "propagate")
+    days = sorted(r[0] for r in daily.select("Fecha").distinct().collect())
+    wide = matrices.pivot_observed_days(daily, days)
+    assert wide.columns == ["Loc", "Sku", *[str(d) for d in days]]
+    rows = {(r["Loc"], r["Sku"]): r.asDict() for r in wide.collect()}
+    assert rows[(1, 100)]["2023-02-20"] == 5 and rows[(1, 100)]["2023-02-21"] == 0
+    assert rows[(1, 200)]["2023-02-21"] is None
+    assert rows[(2, 50)]["2023-03-01"] is None and rows[(2, 50)]["2023-02-20"] == 0
+    observed = {(loc, sku, d) for loc, sku, d, _ in SALES_ROWS if d is not None}
+    for (loc, sku), row in rows.items():
+        for d in days:
+            if (loc, sku, str(d)) not in observed:
+                assert row[str(d)] == 0
