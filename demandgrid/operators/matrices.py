@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from demandgrid.functions.dates import label_of, period_labels
 from demandgrid.model import SALES, Columns, Period
-from demandgrid.operators.totals import daily_totals, day_maps, day_total, filter_dates, split_periods
+from demandgrid.operators.totals import daily_totals, day_total, filter_dates, split_periods
 
 KEY_COLUMNS = ("Loc", "Sku")
 
@@ -147,26 +147,39 @@ def day_column(day: date, prefix: str = "Fecha_") -> str:
     return f"{prefix}{day:%Y_%m_%d}"
 
 
+def pivot_days(
+    daily: DataFrame, days: list[date], names: list[str], cols: Columns = SALES
+) -> DataFrame:
+    """Day totals (``Loc, Sku, Fecha, units``) pivoted to one column per given day.
+
+    Spark's pivot with explicit values finds a value's column in constant time,
+    so hundreds of day columns cost one pass. The day total and a row count are
+    pivoted together: no row for the day gives 0, a day voided by a null unit
+    row stays null.
+    """
+    pivoted = (
+        daily.groupBy(cols.store, cols.product)
+        .pivot(cols.day, days)
+        .agg(F.first("units").alias("v"), F.count(F.lit(1)).alias("n"))
+    )
+    cells = []
+    for d, name in zip(days, names):
+        value, seen = F.col(f"`{d}_v`"), F.col(f"`{d}_n`")
+        cells.append(F.when(seen.isNull(), F.lit(0)).otherwise(value).cast("bigint").alias(name))
+    return pivoted.select(cols.store, cols.product, *cells)
+
+
 def daily_matrix(
     sales: DataFrame, period: Period, nulls: str = "propagate", cols: Columns = SALES, prefix: str = "Fecha_"
 ) -> DataFrame:
     """Wide daily matrix: one column per calendar day of the period.
 
     Absent cells are 0; a null day total stays null. The columns depend only on
-    the period and are built in one projection from a per-pair day map.
+    the period, so days without any sale still get their column.
     """
-    maps = day_maps(sales, period, nulls, cols)
-    days = F.col("days")
-    cells = []
-    for d in period.dates():
-        key = F.lit(d)
-        cells.append(
-            F.when(F.map_contains_key(days, key), F.element_at(days, key))
-            .otherwise(F.lit(0))
-            .cast("bigint")
-            .alias(day_column(d, prefix))
-        )
-    return maps.select(cols.store, cols.product, *cells)
+    daily = daily_totals(filter_dates(sales, period, cols), nulls, cols)
+    days = period.dates()
+    return pivot_days(daily, days, [day_column(d, prefix) for d in days], cols)
 
 
 def pivot_observed_days(daily: DataFrame, day_values: list[date], cols: Columns = SALES) -> DataFrame:
@@ -175,15 +188,7 @@ def pivot_observed_days(daily: DataFrame, day_values: list[date], cols: Columns
     ``day_values`` is the list of observed dates; it is bounded by the number of
     distinct days in the data, as Spark's own pivot bounds its values.
     """
-    maps = daily.groupBy(cols.store, cols.product).agg(
-        F.map_from_entries(F.collect_list(F.struct(cols.day, "units"))).alias("days")
-    )
-    days = F.col("days")
-    cells = [
-        F.when(F.map_contains_key(days, F.lit(d)), F.element_at(days, F.lit(d))).otherwise(F.lit(0)).alias(str(d))
-        for d in day_values
-    ]
-    return maps.select(cols.store, cols.product, *cells)
+    return pivot_days(daily, day_values, [str(d) for d in day_values], cols)
 
 
 def days_to_weeks(
