@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid.llm.bpe import Tokenizer
+from demandgrid.llm.language import LanguageModel, language
 from demandgrid.llm.mixing import cycled_weights, mix_sources, word_count
 from demandgrid.llm.simhash import near_duplicates
+from demandgrid.llm.toxicity import ToxicityModel, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +43,26 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     found = near_duplicates(docs, shingle_words=3, max_distance=3)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def _remainder(divisor: int) -> Column:
+    """The remainder of the CRC-32 of doc_id's digits, by which documents are held out of training."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document; a third of them is held out of the model's training."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(_remainder(3) == 1, F.lit(False))
+    model = LanguageModel.fit(docs.where(~held_out & F.col("doc_id").isNotNull()))
+    found = docs.select("doc_id", held_out.alias("held_out"), language(model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of each document; a fifth of them is held out of the model's training."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(_remainder(5) == 0, F.lit(False))
+    model = ToxicityModel.fit(docs, _table(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -43,10 +43,13 @@ def sequence_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(terms, starts) * _power_table("down", _INVERSE, len(values))[starts])
 
 
-def word_hashes(texts: list[str | None], separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    texts: list[str | None], separators: bytes = WHITE_SPACE, stems: tuple[int, ...] = ()
+) -> tuple[np.ndarray, ...]:
     """64-bit hashes of the words of all texts in order, and each text's word count.
 
     Equal words have equal hashes, whatever text they stand in. Null counts as empty.
+    For each length in ``stems`` an array follows with the hashes of the words' first bytes.
     """
     encoded = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b" ".join(encoded) + b" ", np.uint8)
@@ -58,10 +61,18 @@ def word_hashes(texts: list[str | None], separators: bytes = WHITE_SPACE) -> tup
     ends = np.cumsum([len(e) + 1 for e in encoded])
     counts = np.diff(np.searchsorted(starts, ends), prepend=0)
     if not len(starts):
-        return np.empty(0, np.uint64), counts
+        return np.empty(0, np.uint64), counts, *(np.empty(0, np.uint64) for _ in stems)
     terms = (data.astype(np.uint64) + np.uint64(1)) * _power_table("up", _BASE, len(data))
     terms *= inside
-    return mix(np.add.reduceat(terms, starts) * _power_table("down", _INVERSE, len(data))[starts]), counts
+    back = _power_table("down", _INVERSE, len(data))[starts]
+    whole = mix(np.add.reduceat(terms, starts) * back)
+    cut = []
+    if stems:
+        lengths = np.diff(starts, append=len(data))
+        place = np.arange(len(data) - starts[0]) - np.repeat(starts - starts[0], lengths)
+        for stem in stems:
+            cut.append(mix(np.add.reduceat(terms[starts[0] :] * (place < stem), starts - starts[0]) * back))
+    return whole, counts, *cut
 
 
 def chunks(texts: Iterable[str | None], chars: int = 1 << 20) -> Iterator[list[str | None]]:
