@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid.llm.bpe import Tokenizer
+from demandgrid.llm.extraction import main_text
 from demandgrid.llm.language import LanguageModel, language
 from demandgrid.llm.mixing import cycled_weights, mix_sources, word_count
+from demandgrid.llm.neighbours import nearest_neighbours
 from demandgrid.llm.simhash import near_duplicates
 from demandgrid.llm.toxicity import ToxicityModel, toxicity
+from demandgrid.llm.warc import read_archives, resolve_revisits, write_archives
+from demandgrid.session import ship_package, work_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +70,23 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = ToxicityModel.fit(docs, _table(spark, folder, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page, without menus, adverts, comments and the like."""
+    ship_package(spark)
+    pages = _table(spark, folder, "pages").select("page_id", "url", main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, repeated payloads once, and read the archives back."""
+    archives = work_path(spark, "archives", fresh=True)
+    write_archives(_table(spark, folder, "pages"), archives)
+    return resolve_revisits(read_archives(spark, archives))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth vector."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
