@@ -20,7 +20,7 @@ from demandgrid.session import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Cuts a text before each word; a piece is a word and the white space after it.
-_BEFORE_WORD = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
+BEFORE_WORD = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 #: Tables of more rows are joined instead of sent to every executor.
 BROADCAST_ROWS = 100_000
 
@@ -167,7 +167,7 @@ def mixed_documents(plan: DataFrame) -> DataFrame:
     A document of which only some words are taken once more is cut to these words.
     """
     text = F.col("row.text")
-    words = F.split(F.regexp_replace(text, r"^[\x20\x09-\x0D]+", ""), _BEFORE_WORD)
+    words = F.split(F.regexp_replace(text, r"^[\x20\x09-\x0D]+", ""), BEFORE_WORD)
     cut = F.array_join(F.slice(words, F.col("part_from").cast("int") + 1, F.col("part_words").cast("int")), "")
     part = F.when(F.col("part_words") == F.col("size"), text).when(F.col("part_words") > 0, cut)
     texts = F.concat(F.array_repeat(text, F.col("copies").cast("int")), F.array_compact(F.array(part)))

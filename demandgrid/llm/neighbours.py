@@ -26,6 +26,10 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
 
 
+def _table(vectors: pd.Series) -> np.ndarray:
+    return np.stack(vectors.to_numpy()).astype(np.float64)
+
+
 def balanced_centroids(sample: np.ndarray, most: int, rng: np.random.Generator) -> np.ndarray:
     """Centroids of clusters of at most ``most`` unit vectors, found by splitting large clusters with k-means."""
     done, waiting = [], [sample]
@@ -96,8 +100,8 @@ def nearest_neighbours(
     list_rows: int = 200,
     sample_rows: int = 20_000,
     copies: int = 4,
-    copy_ratio: float = 1.1,
-    probes: int = 48,
+    copy_ratio: float = 1.2,
+    probes: int = 256,
     probe_ratio: float = 1.25,
     seed: int = 1,
 ) -> DataFrame:
@@ -113,7 +117,7 @@ def nearest_neighbours(
     ensure_checkpoint_dir(spark)
     ship_package(spark)
     result = "query_id long, rank int, vec_id long, score double"
-    whole = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(usable(F.col("embedding")))
+    whole = vectors.select("vec_id", "embedding").where(usable(F.col("embedding")))
     sizes = whole.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if sizes is None:
         return spark.createDataFrame([], result)
@@ -133,24 +137,25 @@ def nearest_neighbours(
             for batch in batches:
                 for k in range(0, len(batch), 512):
                     part = batch.iloc[k : k + 512]
-                    found, distance = graph.value.nearest(_unit(np.stack(part["embedding"].to_numpy())), width)
+                    found, distance = graph.value.nearest(_unit(_table(part["embedding"])), width)
                     chosen = distance <= ratio * distance[:, :1] + 1e-12
                     row, column = np.nonzero(chosen)
                     yield part.iloc[row].assign(list=found[row, column])
 
         return choose
 
-    schema = "vec_id long, embedding array<double>, list long"
+    schema = f"vec_id long, embedding {vectors.schema['embedding'].dataType.simpleString()}, list long"
     postings = indexed.mapInPandas(lists(copies, copy_ratio), schema).withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.lit(slices)))
-    asked = queries.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(usable(F.col("embedding")) & fits).distinct()
-    asking = asked.mapInPandas(lists(probes, probe_ratio), schema).withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    asked = queries.select("vec_id", "embedding").where(usable(F.col("embedding")) & fits).distinct()
+    every_slice = F.explode(F.expr(f"sequence(0L, {slices - 1}L)"))
+    asking = asked.mapInPandas(lists(probes, probe_ratio), schema).withColumn("slice", every_slice)
 
     def score(posted: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(posted) and len(asked):
-            table = np.stack(posted["embedding"].to_numpy())
+            table = _table(posted["embedding"])
             ids, norms = posted["vec_id"].to_numpy(), np.sqrt((table * table).sum(axis=1))
-            for query_id, query in zip(asked["vec_id"], asked["embedding"]):
+            for query_id, query in zip(asked["vec_id"], _table(asked["embedding"])):
                 cosine = (table * query).sum(axis=1) / (norms * np.sqrt((query * query).sum()))
                 best = np.lexsort((ids, -cosine))[: k + 1]
                 best = best[ids[best] != query_id][:k]

@@ -10,6 +10,7 @@ from demandgrid.llm.extraction import main_text
 from demandgrid.llm.language import LanguageModel, language
 from demandgrid.llm.mixing import cycled_weights, mix_sources, word_count
 from demandgrid.llm.neighbours import nearest_neighbours
+from demandgrid.llm.passages import repeated_passages
 from demandgrid.llm.simhash import near_duplicates
 from demandgrid.llm.toxicity import ToxicityModel, toxicity
 from demandgrid.llm.warc import read_archives, resolve_revisits, write_archives
@@ -90,3 +91,9 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors to every fiftieth vector."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty words or more that documents share with another document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_passages(docs).select("doc_id", "from_word", "to_word", "other_doc_id", "similarity")

@@ -82,8 +82,9 @@ def near_fingerprints(prints: DataFrame, max_distance: int = 3, segments: int =
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """``docs`` columns ``doc_id`` and ``place`` with each row's ``fingerprint`` and ``component_id``.
+    """The columns of ``docs`` but ``text``, with each row's ``fingerprint``, ``component_id`` and ``root``.
 
+    ``root`` is the smallest fingerprint of the component.
     ``component_id`` is the smallest doc_id among all rows that links of at most
     ``max_distance`` bits lead to. Null texts count as empty, and rows without words
     are near duplicates of each other; rows with a null doc_id take part, but name no
@@ -99,4 +100,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
     named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root")
-    return printed.join(named.select("fingerprint", "component_id"), "fingerprint").select(*others, "fingerprint", "component_id")
+    return printed.join(named.select("fingerprint", "component_id", "root"), "fingerprint").select(
+        *others, "fingerprint", "component_id", "root"
+    )
+
+
+def one_per_component(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """One document of each group of near duplicates: the one with the smallest doc_id.
+
+    If several rows share that id, one of them stays, chosen by a hash of its text.
+    Rows with a null doc_id stay only where their whole group has none.
+    """
+    place = F.xxhash64(F.col("doc_id").isNull(), F.col("text"))
+    keyed = docs.select("doc_id", "text", place.alias("place"))
+    grouped = near_duplicates(keyed, shingle_words, max_distance)
+    smallest = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    kept = smallest.groupBy("root").agg(F.min("doc_id").alias("doc_id"), F.min("place").alias("place")).select("doc_id", "place").distinct()
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col("doc_id").alias("_id"), place.alias("_place"))
+    same = F.col("_place").eqNullSafe(F.col("place")) & F.col("_id").eqNullSafe(F.col("doc_id"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["_id", "_place"]).select("row.*")
