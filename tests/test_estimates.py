@@ -5,7 +5,7 @@ import os
 
 import duckdb
 
-from conftest import data_root
+from tables import data_root
 from demandgrid.plans import quality
 
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from tables import data_root
 from demandgrid.model import TEST, TRAIN
 from demandgrid.operators import matrices, merge
 from demandgrid.plans import exports

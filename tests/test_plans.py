@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import data_root
+from tables import data_root
 from demandgrid.model import TRAIN
 from demandgrid.operators import matrices, totals
 from demandgrid.plans import areas

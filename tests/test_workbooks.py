@@ -118,7 +118,7 @@ def _sheet_rows_by_regex(root):
 def test_loaded_sheets_match_rows_in_the_files(spark, folder):
     import os
 
-    from conftest import data_root
+    from tables import data_root
     from demandgrid.sources.tables import workbooks
 
     root = os.path.join(data_root(), folder)
