@@ -1,8 +1,8 @@
 """Toxicity scores from a sparse linear model over hashed word n-grams and skip-grams.
 
-The model is fitted with FTRL-proximal on a bounded sample of labelled rows. L1
-regularisation leaves few weights, which are sent to every executor; scoring a
-text is then a table lookup per n-gram.
+The model is fitted with FTRL-proximal on a bounded sample of labelled rows, in one
+task. L1 regularisation leaves few weights, which are sent to every executor;
+scoring a text is then a table lookup per n-gram.
 """
 
 from __future__ import annotations
@@ -75,20 +75,26 @@ class ToxicityModel:
                 packed = [np.unique(text_features([t])[0]).astype("<i4").tobytes() for t in batch["text"]]
                 yield pd.DataFrame({"order": batch["order"], "toxic": batch["toxic"], "features": packed})
 
+        def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            rows = [row for batch in batches for row in zip(batch["order"], batch["toxic"], batch["features"])]
+            rows.sort()
+            learner = FtrlProximal(FEATURES, 1, rate, l1, l2)
+            bias = np.array([FEATURES - 1])
+            for _ in range(passes):
+                for _, toxic, packed in rows:
+                    features = np.concatenate([np.frombuffer(packed, "<i4"), bias])
+                    weights = learner.weights(features)
+                    score = 1 / (1 + np.exp(-np.clip(weights.sum(), -35, 35)))
+                    learner.update(features, weights, np.full((len(features), 1), score - (toxic > 0)))
+            weights = learner.weights()[:, 0]
+            kept = np.flatnonzero(weights)
+            yield pd.DataFrame({"feature": kept, "weight": weights[kept]})
+
         texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("order", "toxic", "text")
-        rows = texts.mapInPandas(featurize, "order long, toxic int, features binary").collect()
-        rows.sort(key=lambda row: (row["order"], row["toxic"], bytes(row["features"])))
-        learner = FtrlProximal(FEATURES, 1, rate, l1, l2)
-        bias = np.array([FEATURES - 1])
-        for _ in range(passes):
-            for row in rows:
-                features = np.concatenate([np.frombuffer(row["features"], "<i4"), bias])
-                weights = learner.weights(features)
-                score = 1 / (1 + np.exp(-np.clip(weights.sum(), -35, 35)))
-                learner.update(features, weights, np.full((len(features), 1), score - (row["toxic"] > 0)))
-        weights = learner.weights()[:, 0]
-        kept = np.flatnonzero(weights[:-1])
-        return cls(kept, weights[kept], float(weights[-1]))
+        sample = texts.mapInPandas(featurize, "order long, toxic int, features binary").repartition(1)
+        learnt = dict(tuple(row) for row in sample.mapInPandas(train, "feature int, weight double").collect())
+        bias = learnt.pop(FEATURES - 1, 0.0)
+        return cls(np.array(list(learnt), np.int64), np.array(list(learnt.values()), np.float64), bias)
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """Probability that each text is toxic."""
