@@ -3,10 +3,10 @@
 Data stays long and sparse until the last step. A weekly matrix is two
 aggregations: day totals per ``(Loc, Sku, Fecha)`` (the null rule is a day-level
 rule, so the day grouping cannot be skipped), then one pass per ``(Loc, Sku)``
-that adds every day total into its week's column with conditional sums. Both are
-hash aggregates with map-side partial aggregation, so a hot store-product pair
-is combined before it is shuffled. Adding the zero fill afterwards is safe
-because absent days add nothing to a sum.
+that adds every day total into its week's column with conditional sums. The
+narrow sales rows are partitioned by pair once, so neither step shuffles again
+and wide rows never move. Adding the zero fill afterwards is safe because absent
+days add nothing to a sum.
 
 The week of a day is found through a literal array indexed by the day's offset
 in the period, so the label rule is evaluated once per period on the driver, not
@@ -39,6 +39,11 @@ def week_index(day: Column | str, period: Period, week_year: str = "calendar") -
     )
 
 
+def by_pair(sales: DataFrame, cols: Columns = SALES) -> DataFrame:
+    """Sales partitioned by store and product, once for the day totals and the matrix built from them."""
+    return sales.repartition(cols.store, cols.product)
+
+
 def weekly_matrix(
     sales: DataFrame,
     period: Period,
@@ -54,7 +59,7 @@ def weekly_matrix(
     column.
     """
     labels = period_labels(period, week_year)
-    days = daily_totals(filter_dates(sales, period, cols), nulls, cols).withColumn(
+    days = daily_totals(by_pair(filter_dates(sales, period, cols), cols), nulls, cols).withColumn(
         "_w", week_index(cols.day, period, week_year)
     )
     units = F.coalesce(F.col("units"), F.lit(0))
@@ -80,7 +85,7 @@ def weekly_matrices(
     wide matrix out of the result. Scanning once matters when the history is
     large and several periods are built together.
     """
-    tagged = split_periods(sales, periods, cols)
+    tagged = by_pair(split_periods(sales, periods, cols), cols)
     days = tagged.groupBy("period", cols.store, cols.product, cols.day).agg(
         day_total(cols.units, nulls).alias("units")
     )
@@ -132,7 +137,7 @@ def weekly_totals(sales: DataFrame, period: Period, week_year: str = "calendar",
 
     Day totals propagate nulls; the week skips null days and is 0 if all are null.
     """
-    days = daily_totals(filter_dates(sales, period, cols), "propagate", cols)
+    days = daily_totals(by_pair(filter_dates(sales, period, cols), cols), "propagate", cols)
     labels = period_labels(period, week_year)
     label = F.element_at(F.array(*[F.lit(x) for x in labels]), week_index(cols.day, period, week_year) + 1)
     return (
@@ -177,7 +182,7 @@ def daily_matrix(
     Absent cells are 0; a null day total stays null. The columns depend only on
     the period, so days without any sale still get their column.
     """
-    daily = daily_totals(filter_dates(sales, period, cols), nulls, cols)
+    daily = daily_totals(by_pair(filter_dates(sales, period, cols), cols), nulls, cols)
     days = period.dates()
     return pivot_days(daily, days, [day_column(d, prefix) for d in days], cols)
 

@@ -10,7 +10,7 @@ its rows into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid.model import SALES
@@ -265,11 +265,12 @@ def approx_heavy_products(spark: SparkSession, root: str, threshold: float = 0.0
 
     Counting rows per product is a partial aggregate: each task sends one row
     per product it saw, so the counts are exact at the cost a sketch would
-    have. The table's row count is the sum of the per-product counts (null
-    products included), taken over the small per-product result.
+    have. The share is of all rows (those of null
+    products included), which Parquet's footers give without reading a column.
     """
-    counts = unit_sales(spark, root).groupBy(SALES.product).agg(F.count(F.lit(1)).alias("_n"))
-    total = F.sum("_n").over(Window.partitionBy())
+    sales = unit_sales(spark, root)
+    counts = sales.groupBy(SALES.product).agg(F.count(F.lit(1)).alias("_n"))
+    total = F.lit(sales.count())
     return (
         counts.select(SALES.product, (F.col("_n") / total).alias("share_est"))
         .where(F.col(SALES.product).isNotNull() & (F.col("share_est") >= F.lit(threshold)))

@@ -133,8 +133,9 @@ def pivot_daily(spark: SparkSession, root: str) -> DataFrame:
     calendar, not by the number of rows.
     """
     sales = unit_sales(spark, root)
-    daily = totals.daily_totals(sales.where(F.col(SALES.day).isNotNull()), "propagate")
-    days = [r[0] for r in daily.select(SALES.day).distinct().orderBy(SALES.day).collect()]
+    dated = sales.where(F.col(SALES.day).isNotNull())
+    daily = totals.daily_totals(matrices.by_pair(dated), "propagate")
+    days = [r[0] for r in dated.select(SALES.day).distinct().orderBy(SALES.day).collect()]
     return matrices.pivot_observed_days(daily, days)
 
 

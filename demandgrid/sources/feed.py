@@ -96,9 +96,9 @@ def classify(feed: DataFrame) -> DataFrame:
     sku = F.when(F.col("_s").rlike(_DIGITS), F.col("_s").try_cast("bigint"))
     day = parse_date(F.col("_f"))
     units_missing = (F.col("_u") == "NA") | (F.col("_u") == "")
-    units_number = F.when(F.col("_u").rlike(_NUMBER), F.col("_u").try_cast("decimal(38,9)"))
-    units_whole = units_number.isNotNull() & (units_number == F.floor(units_number))
-    units_value = F.when(units_whole, F.floor(units_number).try_cast("bigint"))
+    units_whole = F.col("_u").rlike(_NUMBER) & ~F.col("_u").rlike(r"\.\d*[1-9]")
+    whole_part = F.regexp_extract("_u", r"^([^.]*)", 1)
+    units_value = F.when(units_whole, F.when(whole_part.isin("", "+", "-"), 0).otherwise(whole_part.try_cast("bigint")))
 
     typed = staged.select(
         "*",

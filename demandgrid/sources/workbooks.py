@@ -22,6 +22,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
@@ -116,7 +117,7 @@ class _Workbook:
                 elem.clear()
                 if cells:
                     yield number, cells
-        except (KeyError, ET.ParseError, ValueError, IndexError) as exc:
+        except (KeyError, ET.ParseError, ValueError, IndexError, TypeError, EOFError, zipfile.BadZipFile, zlib.error) as exc:
             raise WorkbookError(f"{self.name}: sheet {sheet_name!r} is unreadable ({exc})") from exc
 
     def _cell_value(self, c: ET.Element) -> tuple[str, bool] | None:
@@ -210,7 +211,7 @@ def sheet_list(workbooks: DataFrame, files_per_task: int = 4) -> DataFrame:
 
 def whole_number(cells: Column, name: str) -> Column:
     """A numeric cell as a whole number (null when skipped, fractional or not a number)."""
-    number = F.try_element_at(cells, F.lit(name)).try_cast("decimal(38,9)")
+    number = F.try_element_at(cells, F.lit(name)).try_cast("decimal(38,18)")
     return F.when(number == F.floor(number), F.floor(number).try_cast("bigint"))
 
 
