@@ -102,7 +102,7 @@ def nearest_neighbours(
     copies: int = 4,
     copy_ratio: float = 1.2,
     probes: int = 256,
-    probe_ratio: float = 1.25,
+    probe_ratio: float = 1.5,
     seed: int = 1,
 ) -> DataFrame:
     """The ``k`` nearest of ``vectors`` (vec_id, embedding) to each of ``queries`` (same columns), its own id excepted.
