@@ -2,8 +2,8 @@
 
 A stock cell is a store-product pair counted on a count date (``FECHA_CORTE``);
 a recount of the same cell is entered later (``CAPTURADO``) and replaces the
-earlier one. Latest rows are picked with ``max_by`` aggregates rather than a
-sorted window, so no cell's rows need sorting.
+earlier one. Latest rows are picked with a ``max_by`` aggregate for each column
+rather than a sorted window or a struct, so no cell's rows need sorting.
 """
 
 from __future__ import annotations
@@ -20,19 +20,17 @@ CELL = ["LOC", "SKU", "FECHA_CORTE"]
 
 def latest_per_cell(counts: DataFrame) -> DataFrame:
     """Per counted cell: the latest-captured units, capture time and the number of counts."""
-    latest = F.max_by(F.struct("UNIDADES", "CAPTURADO"), "CAPTURADO")
-    return counts.groupBy(*CELL).agg(latest.alias("_latest"), F.count(F.lit(1)).alias("counts")).select(
-        *CELL, "_latest.UNIDADES", "_latest.CAPTURADO", "counts"
+    return counts.groupBy(*CELL).agg(
+        F.max_by("UNIDADES", "CAPTURADO").alias("UNIDADES"),
+        F.max("CAPTURADO").alias("CAPTURADO"),
+        F.count(F.lit(1)).alias("counts"),
     )
 
 
 def latest_inventory(counts: DataFrame) -> DataFrame:
     """Latest count per store and product: greatest count date, then latest capture."""
-    cells = latest_per_cell(counts)
-    last = F.max_by(F.struct("FECHA_CORTE", "UNIDADES", "CAPTURADO", "counts"), "FECHA_CORTE")
-    return cells.groupBy("LOC", "SKU").agg(last.alias("_l")).select(
-        "LOC", "SKU", "_l.FECHA_CORTE", "_l.UNIDADES", "_l.CAPTURADO", "_l.counts"
-    )
+    last = [F.max_by(c, "FECHA_CORTE").alias(c) for c in ("UNIDADES", "CAPTURADO", "counts")]
+    return latest_per_cell(counts).groupBy("LOC", "SKU").agg(F.max("FECHA_CORTE").alias("FECHA_CORTE"), *last)
 
 
 def recounts(counts: DataFrame) -> DataFrame:

@@ -1,20 +1,25 @@
 """Upsert of feed day totals into the stored day-total table, and weekly refresh.
 
-The stored day totals are Parquet partitioned by ``week_start`` (the Monday of
-the day's week). A merge rewrites only the week partitions the feed touches
-(dynamic partition overwrite): the rows already there for those weeks, minus the
-keys the feed brings, plus the feed's totals. Weeks rather than days keep the
-partition count low (about 52 a year) while a nightly feed, which covers the
-last days, still rewrites only one or two partitions. Running the same merge again rewrites the same partitions with
-the same rows, so it is idempotent. The rows to write are checkpointed before
-the write, which cuts their lineage from the partitions being replaced.
-
-The stored weekly cells are partitioned by week label and refreshed the same
-way: only the weeks holding a touched day are recomputed.
+The stored day totals are Parquet, partitioned by version and ``week_start`` (the
+Monday of the day's week). A merge writes the weeks that the feed touches anew, as
+a version of its own: the rows already there for those weeks, minus the keys the
+feed brings, plus the feed's totals. Only then does one small file make the new
+weeks current, so a merge that breaks off leaves the table as it was. Weeks rather
+than days keep the partition count low (about 52 a year) while a nightly feed,
+which covers the last days, still rewrites only one or two. Running the same merge
+again gives the same rows. Replaced weeks stay on disk, unread, until the table's
+owner removes them.
+
+The stored weekly cells are partitioned by week label and derived from the day
+totals: only the weeks holding a touched day are recomputed, and a refresh that
+breaks off is run again.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +30,8 @@ from demandgrid.operators.totals import daily_totals, filter_dates
 from demandgrid.session import ensure_checkpoint_dir
 from demandgrid.sources import feed as feed_src
 
-DAY_TOTALS_SCHEMA = "Loc bigint, Sku bigint, Fecha date, units bigint, source string, week_start date"
+DAY_TOTALS_SCHEMA = "Loc bigint, Sku bigint, Fecha date, units bigint, source string, version string, week_start date"
+VERSIONS_SCHEMA = "week_start date, version string, number bigint"
 WEEK_CELLS_SCHEMA = "Loc bigint, Sku bigint, units bigint, week string"
 KEYS = [SALES.store, SALES.product, SALES.day]
 
@@ -36,9 +42,13 @@ def history_day_totals(sales: DataFrame) -> DataFrame:
     return daily_totals(keyed, "propagate").select(*KEYS, "units", F.lit("history").alias("source"))
 
 
-def feed_day_totals(feed: DataFrame) -> DataFrame:
-    """Day totals of the accepted lines of each file's latest copy, null-propagating."""
-    accepted = feed_src.accepted_lines(feed_src.classify(feed))
+def feed_day_totals(feed: DataFrame, accepted: DataFrame | None = None) -> DataFrame:
+    """Day totals of the accepted lines of each file's latest copy, null-propagating.
+
+    Pass the ``accepted`` lines where they are stored already; else the feed is parsed.
+    """
+    if accepted is None:
+        accepted = feed_src.accepted_lines(feed_src.classify(feed))
     latest = accepted.join(feed_src.latest_copies(feed), feed_src.COPY_KEY, "left_semi")
     return daily_totals(latest, "propagate").select(*KEYS, "units")
 
@@ -59,40 +69,68 @@ def _clustered_by_week(rows: DataFrame) -> DataFrame:
     )
 
 
+def _write_weeks(rows: DataFrame, path: str) -> str:
+    """Write whole weeks as a new version, which nothing reads yet; returns its name."""
+    version = uuid.uuid4().hex
+    _clustered_by_week(rows).select(*KEYS, "units", "source", "week_start").write.partitionBy("week_start").parquet(
+        os.path.join(path, "weeks", f"version={version}")
+    )
+    return version
+
+
+def _make_current(spark: SparkSession, path: str, version: str, number: int) -> None:
+    """Let a version's weeks replace those of smaller numbers, by adding a single file."""
+    weeks = _all_versions(spark, path).where(F.col("version") == version).select("week_start", "version").distinct()
+    weeks.withColumn("number", F.lit(number).cast("bigint")).coalesce(1).write.mode("append").parquet(
+        os.path.join(path, "versions")
+    )
+
+
+def _all_versions(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(DAY_TOTALS_SCHEMA).parquet(os.path.join(path, "weeks"))
+
+
+def _versions(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(VERSIONS_SCHEMA).parquet(os.path.join(path, "versions"))
+
+
+def _current_weeks(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of every week.
+
+    The list of weeks, bounded by the calendar, comes to the driver to prune the
+    read to their partitions.
+    """
+    latest = _versions(spark, path).groupBy("week_start").agg(F.max_by("version", "number").alias("version"))
+    current = F.lit(False)
+    for version, weeks in latest.groupBy("version").agg(F.collect_list("week_start")).collect():
+        current = current | ((F.col("version") == version) & F.col("week_start").isin(weeks))
+    return _all_versions(spark, path).where(current)
+
+
 def write_day_totals(day_totals: DataFrame, path: str) -> None:
-    """Replace the whole stored day-total table."""
-    _clustered_by_week(day_totals).select(*KEYS, "units", "source", "week_start").write.mode(
-        "overwrite"
-    ).partitionBy("week_start").parquet(path)
+    """Create the stored day-total table at ``path``, which must be new."""
+    _make_current(day_totals.sparkSession, path, _write_weeks(day_totals, path), 0)
 
 
 def read_day_totals(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(DAY_TOTALS_SCHEMA).parquet(path).select(*KEYS, "units", "source")
+    return _current_weeks(spark, path).select(*KEYS, "units", "source")
 
 
 def merge_day_totals(spark: SparkSession, path: str, source: DataFrame) -> DataFrame:
     """Upsert ``source`` day totals (``Loc, Sku, Fecha, units``) into the table at ``path``.
 
-    Returns the touched days (one row per day, bounded by the calendar). The
-    touched weeks, also bounded by the calendar, are brought to the driver so
-    the read of the current rows is pruned to their partitions.
+    Returns the touched days (one row per day, bounded by the calendar). One merge
+    runs at a time.
     """
     ensure_checkpoint_dir(spark)
     src = source.checkpoint(eager=True)
-    touched = src.select(SALES.day).distinct()
     weeks = [r[0] for r in src.select(_week_start().alias("w")).distinct().collect()]
-    current = (
-        spark.read.schema(DAY_TOTALS_SCHEMA)
-        .parquet(path)
-        .where(F.col("week_start").isin(weeks))
-        .select(*KEYS, "units", "source")
-    )
+    current = _current_weeks(spark, path).where(F.col("week_start").isin(weeks)).select(*KEYS, "units", "source")
     kept = current.join(src.select(*KEYS), KEYS, "left_anti")
-    merged = _clustered_by_week(kept.unionByName(src.withColumn("source", F.lit("feed")))).checkpoint(eager=True)
-    merged.select(*KEYS, "units", "source", "week_start").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("week_start").parquet(path)
-    return touched
+    number = _versions(spark, path).agg(F.coalesce(F.max("number"), F.lit(0)) + 1).first()[0]
+    version = _write_weeks(kept.unionByName(src.withColumn("source", F.lit("feed"))), path)
+    _make_current(spark, path, version, number)
+    return src.select(SALES.day).distinct()
 
 
 def week_cells(day_totals: DataFrame, period: Period, week_year: str = "calendar") -> DataFrame:

@@ -23,23 +23,28 @@ from demandgrid.sources.tables import sales_feed, unit_sales
 YEAR_END = Period("year_end", date(2024, 11, 25), date(2025, 1, 5))
 
 
+EXTRACT_SCHEMA = (
+    "file_name string, received_at timestamp_ntz, line_no bigint, Loc bigint, Sku bigint, Fecha date, Uni bigint, "
+    "line string, reason string, status string"
+)
+
+
 def write_extract(feed: DataFrame, out: str) -> None:
     """Classify every line once and write accepted and rejected lines in one pass.
 
     The output is partitioned by status: ``status=accepted`` is the sales table,
-    ``status=rejected`` the quarantine with each line's text and reason, and
-    ``status=empty`` keeps only the keys of skipped empty lines. Readers select
-    a status by partition pruning, so the classification is evaluated once per
-    line, never re-evaluated inside a filter.
+    ``status=rejected`` the quarantine with each line's text and reason. Empty
+    lines are skipped. Readers select a status by partition pruning.
     """
-    classified = feed_src.classify(feed)
-    classified.select(*feed_src.COPY_KEY, "line_no", "Loc", "Sku", "Fecha", "Uni", "line", "reason", "status").write.mode(
-        "overwrite"
-    ).partitionBy("status").parquet(out)
+    lines = feed_src.classify(feed).where("status != 'empty'")
+    rejected_line = F.when(F.col("status") == "rejected", F.col("line")).alias("line")
+    lines.select(
+        *feed_src.COPY_KEY, "line_no", "Loc", "Sku", "Fecha", "Uni", rejected_line, "reason", "status"
+    ).write.mode("overwrite").partitionBy("status").parquet(out)
 
 
 def read_extract(spark: SparkSession, out: str, status: str = "accepted") -> DataFrame:
-    rows = spark.read.parquet(out).where(F.col("status") == status)
+    rows = spark.read.schema(EXTRACT_SCHEMA).parquet(out).where(F.col("status") == status)
     if status == "accepted":
         return rows.select(*feed_src.COPY_KEY, "line_no", "Loc", "Sku", "Fecha", "Uni")
     return rows.select(*feed_src.COPY_KEY, "line_no", "line", "reason")
@@ -74,8 +79,9 @@ def merge_sales_feed(spark: SparkSession, root: str) -> DataFrame:
     day_totals = os.path.join(base, "day_totals")
     feed = sales_feed(spark, root)
     merge.write_day_totals(merge.history_day_totals(unit_sales(spark, root)), day_totals)
-    write_extract(feed, os.path.join(base, "extract"))
-    merge.merge_day_totals(spark, day_totals, merge.feed_day_totals(feed))
+    extract = os.path.join(base, "extract")
+    write_extract(feed, extract)
+    merge.merge_day_totals(spark, day_totals, merge.feed_day_totals(feed, read_extract(spark, extract)))
     return merge.read_day_totals(spark, day_totals)
 
 

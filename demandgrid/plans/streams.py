@@ -36,8 +36,8 @@ def stream_region_day_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running feed units and stores per region and day, each file counted once."""
     ensure_checkpoint_dir(spark)
     out = work_path(spark, "stream_region_day_totals", fresh=True)
-    feed_stream.ingest_region_day_totals(spark, table_path(root, "sales_feed"), store_catalog(spark, root), out)
-    return feed_stream.region_day_totals(spark, out)
+    feed_stream.ingest_day_totals(spark, table_path(root, "sales_feed"), out)
+    return feed_stream.region_day_totals(spark, out, store_catalog(spark, root))
 
 
 def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:

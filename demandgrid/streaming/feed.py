@@ -1,22 +1,24 @@
 """Streaming ingest of raw extract lines as files land.
 
 The source is a folder of Parquet files with the feed's columns (one row per
-text line), read with ``readStream``; each landed file holds whole file copies,
-header included. Each micro-batch is parsed and validated exactly as the batch
-loader does (:mod:`demandgrid.sources.feed`) inside ``foreachBatch``.
+text line), read with ``readStream``. The lines of a file copy may land in any
+order and over several files: a line that comes before its copy's header waits
+in a table of its own until the batch that brings the header. Lines are parsed
+and validated exactly as the batch loader does (:mod:`demandgrid.sources.feed`)
+inside ``foreachBatch``.
 
 Exactly once across stops, crashes and restarts: the checkpoint records which
-files each batch read, and every table a batch writes is partitioned by
+files each batch read, and every log a batch writes is partitioned by
 ``batch_id`` and written with dynamic partition overwrite. A batch that is
 replayed after a failure rewrites its own partitions with the same rows, so
-nothing is lost or counted twice. Rules that depend on earlier input (a re-sent
-file counts once) read only what batches with a smaller id recorded, so a
-replay sees the same history it saw the first time.
-
-Day totals are updated in place: each batch adds its deltas to the week
-partitions it touches and marks them with its batch id. Region totals count
-distinct stores, which is not additive across batches, so they are kept as
-per-batch store-level deltas and aggregated on read (:func:`region_day_totals`).
+nothing is lost or counted twice. Rules that depend on earlier input read only
+what batches with a smaller id recorded, so a replay sees the same history it
+saw the first time.
+
+Of several copies of a file only the one received first counts, whichever lands
+first. Totals are therefore logged by copy, and each batch rebuilds the weeks
+that its files touch from the log. A crash while a week is replaced loses
+nothing, since the replay rebuilds it.
 """
 
 from __future__ import annotations
@@ -28,16 +30,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid.operators.areas import region_memberships
+from demandgrid.session import ensure_checkpoint_dir
 from demandgrid.sources import feed as feed_src
 
 FEED_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp_ntz"
-COPIES_SCHEMA = "file_name string, received_at timestamp_ntz, batch_id bigint"
+COPIES_SCHEMA = "file_name string, received_at timestamp_ntz, week_start date"
+TOTALS_SCHEMA = "Loc bigint, Sku bigint, Fecha date, units bigint, null_units bigint, lines bigint, week_start date"
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("batch_id").parquet(path)
+def _write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+    _replace(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, *partitions, "batch_id")
+
+
+def _replace(df: DataFrame, path: str, *partitions: str) -> None:
+    """Write ``df``, replacing only the partitions it has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+
+
+def _logged(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return read_table_or_empty(spark, path, schema + ", batch_id bigint")
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -79,145 +90,115 @@ def _run(stream: DataFrame, handler, checkpoint: str, name: str):
     return query
 
 
+def _headed_lines(spark: SparkSession, batch: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """The batch's lines, parsed, with those of earlier batches whose header it brings; the others wait."""
+    ensure_checkpoint_dir(spark)
+    headers_path, waiting_path = os.path.join(out, "headers"), os.path.join(out, "waiting")
+    before = F.col("batch_id") < batch_id
+    lines, headers = batch.where("line_no != 1"), batch.where("line_no = 1")
+    earlier = _logged(spark, headers_path, FEED_SCHEMA).where(before).drop("batch_id")
+    arrived = headers.join(earlier, feed_src.COPY_KEY, "left_anti")
+    known = earlier.unionByName(arrived)
+    waiting = _logged(spark, waiting_path, FEED_SCHEMA).where(before).drop("batch_id")
+    ready = lines.join(known, feed_src.COPY_KEY, "left_semi").unionByName(
+        waiting.join(arrived, feed_src.COPY_KEY, "left_semi")
+    )
+    parsed = feed_src.classify(ready.unionByName(known)).checkpoint()
+    _write_batch(lines.join(known, feed_src.COPY_KEY, "left_anti"), waiting_path, batch_id)
+    _write_batch(arrived, headers_path, batch_id)
+    return parsed
+
+
 def ingest_lines(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> None:
     """Parse landed lines; append accepted rows to ``out/accepted``, rejected ones to ``out/quarantine``.
 
     Processes everything available, then stops; call again after more files land.
     """
-    accepted_path = os.path.join(out, "accepted")
-    quarantine_path = os.path.join(out, "quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = feed_src.classify(batch).checkpoint(eager=True)
-        _write_batch(feed_src.accepted_lines(classified), accepted_path, batch_id)
-        _write_batch(feed_src.rejected_lines(classified), quarantine_path, batch_id)
+        parsed = _headed_lines(spark, batch, out, batch_id)
+        _write_batch(feed_src.accepted_lines(parsed), os.path.join(out, "accepted"), batch_id)
+        _write_batch(feed_src.rejected_lines(parsed), os.path.join(out, "quarantine"), batch_id)
 
     _run(feed_stream(spark, source, files_per_batch), handle, os.path.join(out, "_checkpoint"), "ingest_lines")
 
 
 def accepted_rows(spark: SparkSession, out: str) -> DataFrame:
     schema = "file_name string, received_at timestamp_ntz, line_no bigint, Loc bigint, Sku bigint, Fecha date, Uni bigint"
-    return read_table_or_empty(spark, os.path.join(out, "accepted"), schema + ", batch_id bigint").drop("batch_id")
+    return _logged(spark, os.path.join(out, "accepted"), schema).drop("batch_id")
 
 
-def _first_copy_lines(spark: SparkSession, batch: DataFrame, copies_path: str, batch_id: int) -> DataFrame:
-    """Accepted lines of the batch that belong to the first copy ever received of their file."""
-    in_batch = batch.select(*feed_src.COPY_KEY).distinct().checkpoint(eager=True)
-    earlier = read_table_or_empty(spark, copies_path, COPIES_SCHEMA).where(F.col("batch_id") < batch_id)
-    known = earlier.select(*feed_src.COPY_KEY).unionByName(in_batch)
-    firsts = feed_src.first_copies(known)
-    _write_batch(in_batch, copies_path, batch_id)
-    accepted = feed_src.accepted_lines(feed_src.classify(batch))
-    return accepted.join(firsts, feed_src.COPY_KEY, "left_semi")
+def quarantined_rows(spark: SparkSession, out: str) -> DataFrame:
+    """Rejected lines with their reason; lines still without a header count as ``bad_header``."""
+    schema = "file_name string, received_at timestamp_ntz, line_no bigint, line string, reason string"
+    rejected = _logged(spark, os.path.join(out, "quarantine"), schema).drop("batch_id")
+    waiting = _logged(spark, os.path.join(out, "waiting"), FEED_SCHEMA)
+    headers = _logged(spark, os.path.join(out, "headers"), FEED_SCHEMA)
+    headless = feed_src.classify(waiting.join(headers, feed_src.COPY_KEY, "left_anti").drop("batch_id"))
+    return rejected.unionByName(feed_src.rejected_lines(headless))
 
 
-CURRENT_SCHEMA = (
-    "Loc bigint, Sku bigint, Fecha date, units bigint, null_units bigint, lines bigint, "
-    "applied_batch bigint, week_start date"
-)
-
-
-def _apply_to_current(spark: SparkSession, deltas: DataFrame, current_path: str, batch_id: int) -> None:
-    """Add a batch's deltas to the current day totals, rewriting only the weeks they touch.
-
-    Each week partition records the last batch applied to it; a replayed batch
-    finds its weeks already marked and leaves them as they are, so totals are
-    added exactly once. The touched weeks (bounded by the calendar) come to the
-    driver to prune the read to their partitions.
-    """
-    keyed = deltas.withColumn("week_start", F.date_trunc("week", F.col("Fecha")).cast("date")).checkpoint(eager=True)
-    weeks = [r[0] for r in keyed.select("week_start").distinct().collect()]
-    if not weeks:
-        return
-    current = read_table_or_empty(spark, current_path, CURRENT_SCHEMA).where(F.col("week_start").isin(weeks))
-    applied = {r[0] for r in current.where(F.col("applied_batch") >= batch_id).select("week_start").distinct().collect()}
-    todo = [w for w in weeks if w not in applied]
-    if not todo:
-        return
-    merged = (
-        current.where(F.col("week_start").isin(todo))
-        .select("Loc", "Sku", "Fecha", "units", "null_units", "lines", "week_start")
-        .unionByName(keyed.where(F.col("week_start").isin(todo)))
-        .groupBy("Loc", "Sku", "Fecha", "week_start")
-        .agg(F.sum("units").alias("units"), F.sum("null_units").alias("null_units"), F.sum("lines").alias("lines"))
-        .withColumn("applied_batch", F.lit(batch_id).cast("bigint"))
-        .checkpoint(eager=True)
-    )
-    merged.select("Loc", "Sku", "Fecha", "units", "null_units", "lines", "applied_batch", "week_start").write.mode(
-        "overwrite"
-    ).option("partitionOverwriteMode", "dynamic").partitionBy("week_start").parquet(current_path)
+def _by_week(totals: DataFrame) -> DataFrame:
+    """Few files for each week, and several tasks for a week with many rows."""
+    return totals.repartitionByRange("week_start", "Fecha", "Loc", "Sku")
 
 
 def ingest_day_totals(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> None:
-    """Keep day totals per store, product and day up to date in place; re-sent files counted once.
+    """Keep totals per store, product and day up to date in ``out/current``; re-sent files count once.
 
-    Each batch logs its deltas (partitioned by batch id) and adds them to the
-    current table ``out/current``, rewriting only the week partitions it touches.
+    Each batch logs its totals by file copy, then rebuilds the weeks in which any
+    copy of its files has lines. These weeks, bounded by the calendar, come to the
+    driver to prune the read of the log to their partitions.
     """
-    copies_path = os.path.join(out, "copies")
-    deltas_path = os.path.join(out, "deltas")
-    current_path = os.path.join(out, "current")
+    log_path, copies_path = os.path.join(out, "by_copy"), os.path.join(out, "copies")
+    log_schema = "file_name string, received_at timestamp_ntz, " + TOTALS_SCHEMA
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = _first_copy_lines(spark, batch, copies_path, batch_id)
-        deltas = lines.groupBy("Loc", "Sku", "Fecha").agg(
+        accepted = feed_src.accepted_lines(_headed_lines(spark, batch, out, batch_id))
+        totals = accepted.groupBy(*feed_src.COPY_KEY, "Loc", "Sku", "Fecha").agg(
             F.sum("Uni").alias("units"),
             (F.count(F.lit(1)) - F.count("Uni")).alias("null_units"),
             F.count(F.lit(1)).alias("lines"),
         )
-        _write_batch(deltas, deltas_path, batch_id)
-        logged = read_table_or_empty(spark, deltas_path, DELTAS_SCHEMA).where(F.col("batch_id") == batch_id)
-        _apply_to_current(spark, logged.drop("batch_id"), current_path, batch_id)
+        week = F.date_trunc("week", "Fecha").cast("date")
+        _write_batch(_by_week(totals.withColumn("week_start", week)), log_path, batch_id, "week_start")
+        landed = batch.select(*feed_src.COPY_KEY, F.lit(None).cast("date").alias("week_start"))
+        copies = landed.unionByName(accepted.select(*feed_src.COPY_KEY, week.alias("week_start"))).distinct()
+        _write_batch(copies, copies_path, batch_id)
+
+        known = _logged(spark, copies_path, COPIES_SCHEMA)
+        touched = known.join(known.where(F.col("batch_id") == batch_id).select("file_name"), "file_name", "left_semi")
+        weeks = [row[0] for row in touched.where("week_start IS NOT NULL").select("week_start").distinct().collect()]
+        if not weeks:
+            return
+        firsts = feed_src.first_copies(known).withColumnRenamed("received_at", "first_received")
+        counts = F.col("received_at") == F.col("first_received")
+        # Later copies add nothing, but keep their rows: a week without other lines is then replaced too.
+        current = (
+            _logged(spark, log_path, log_schema)
+            .where(F.col("week_start").isin(weeks))
+            .join(firsts, "file_name")
+            .groupBy("Loc", "Sku", "Fecha", "week_start")
+            .agg(*[F.sum(F.when(counts, F.col(c))).alias(c) for c in ("units", "null_units", "lines")])
+        )
+        _replace(_by_week(current), os.path.join(out, "current"), "week_start")
 
     _run(feed_stream(spark, source, files_per_batch), handle, os.path.join(out, "_checkpoint"), "day_totals")
 
 
-DELTAS_SCHEMA = "Loc bigint, Sku bigint, Fecha date, units bigint, null_units bigint, lines bigint, batch_id bigint"
+def _current(spark: SparkSession, out: str) -> DataFrame:
+    return read_table_or_empty(spark, os.path.join(out, "current"), TOTALS_SCHEMA).where("lines > 0")
 
 
 def day_totals(spark: SparkSession, out: str) -> DataFrame:
-    """Current day totals from the in-place table: units null when any counted line had null units."""
-    current = read_table_or_empty(spark, os.path.join(out, "current"), CURRENT_SCHEMA)
-    return current.select(
+    """Current totals per store, product and day: units null when any counted line had null units."""
+    return _current(spark, out).select(
         "Loc", "Sku", "Fecha", F.when(F.col("null_units") == 0, F.col("units")).alias("units"), "lines"
     )
 
 
-def day_totals_from_log(spark: SparkSession, out: str) -> DataFrame:
-    """The same totals recomputed from the per-batch delta log, to audit the in-place table."""
-    deltas = read_table_or_empty(spark, os.path.join(out, "deltas"), DELTAS_SCHEMA)
-    return deltas.groupBy("Loc", "Sku", "Fecha").agg(
-        F.when(F.sum("null_units") == 0, F.sum("units")).alias("units"), F.sum("lines").alias("lines")
-    )
-
-
-def ingest_region_day_totals(
-    spark: SparkSession, source: str, catalog: DataFrame, out: str, files_per_batch: int | None = None
-) -> None:
-    """Keep per-batch deltas of units per region, day and store; re-sent files counted once.
-
-    Deltas stay at store level so that distinct stores per region and day can
-    be counted across batches.
-    """
-    copies_path = os.path.join(out, "copies")
-    deltas_path = os.path.join(out, "deltas")
+def region_day_totals(spark: SparkSession, out: str, catalog: DataFrame) -> DataFrame:
+    """Current units and distinct stores per region and day; null units are left out of the sum."""
     members = region_memberships(catalog).withColumnRenamed("LOC", "_loc")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = _first_copy_lines(spark, batch, copies_path, batch_id)
-        in_regions = lines.join(members, F.col("Loc") == F.col("_loc"), "inner").drop("_loc")
-        deltas = in_regions.groupBy("REGION", "Fecha", "Loc").agg(
-            F.sum("Uni").alias("units"), F.count("Uni").alias("known")
-        )
-        _write_batch(deltas, deltas_path, batch_id)
-
-    _run(feed_stream(spark, source, files_per_batch), handle, os.path.join(out, "_checkpoint"), "region_day_totals")
-
-
-def region_day_totals(spark: SparkSession, out: str) -> DataFrame:
-    """Current units and distinct stores per region and day."""
-    schema = "REGION bigint, Fecha date, Loc bigint, units bigint, known bigint, batch_id bigint"
-    deltas = read_table_or_empty(spark, os.path.join(out, "deltas"), schema)
-    return deltas.groupBy("REGION", "Fecha").agg(
-        F.when(F.sum("known") > 0, F.sum("units")).alias("units"), F.countDistinct("Loc").alias("stores")
-    )
+    in_regions = _current(spark, out).join(members, F.col("Loc") == F.col("_loc"))
+    return in_regions.groupBy("REGION", "Fecha").agg(F.sum("units").alias("units"), F.countDistinct("Loc").alias("stores"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid.model import SALES
@@ -67,7 +67,12 @@ def weekly_totals_by_event_time(sales: DataFrame, watermark: str = "14 days") ->
     row in the load right after an advance can still be counted); rows without
     a sale day are dropped too.
     """
-    event = F.col(SALES.day).cast("timestamp")
+    # Midnight UTC of the sale day, where the windows start too, whatever the session's time zone.
+    event = F.timestamp_seconds(F.unix_date(F.col(SALES.day)) * 86400)
+
+    def day(time: str) -> Column:
+        return F.date_from_unix_date((F.unix_seconds(F.col(time)) / 86400).cast("int"))
+
     return (
         sales.where(F.col(SALES.day).isNotNull())
         .withColumn("_event", event)
@@ -75,8 +80,8 @@ def weekly_totals_by_event_time(sales: DataFrame, watermark: str = "14 days") ->
         .groupBy(F.window("_event", "7 days", "7 days", "4 days").alias("w"), SALES.store, SALES.product)
         .agg(F.sum(SALES.units).alias("units"), F.count(F.lit(1)).alias("rows"))
         .select(
-            F.col("w.start").cast("date").alias("week_start"),
-            F.date_sub(F.col("w.end").cast("date"), 1).alias("week_end"),
+            day("w.start").alias("week_start"),
+            F.date_sub(day("w.end"), 1).alias("week_end"),
             SALES.store,
             SALES.product,
             "units",

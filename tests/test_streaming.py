@@ -1,8 +1,10 @@
 """Streaming jobs survive stops and restarts: results equal the batch jobs, nothing doubled."""
 
 import os
+import shutil
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from demandgrid.sources import feed as feed_src
@@ -52,34 +54,74 @@ def test_day_totals_count_a_resent_file_once(spark, scratch_dir):
     feed_stream.ingest_day_totals(spark, source, out, files_per_batch=1)
     got = {(r["Loc"], r["Sku"], r["Fecha"]): (r["units"], r["lines"]) for r in feed_stream.day_totals(spark, out).collect()}
     assert got == {(1, 7, date(2024, 12, 9)): (None, 3)}
-    logged = {(r["Loc"], r["Sku"], r["Fecha"]): (r["units"], r["lines"]) for r in feed_stream.day_totals_from_log(spark, out).collect()}
-    assert logged == got
-
-
-def test_replayed_batch_is_not_added_twice(spark, scratch_dir):
-    """Applying the same batch's deltas again leaves the in-place totals unchanged."""
-    out = os.path.join(scratch_dir, "current")
-    deltas = spark.createDataFrame(
-        [(1, 7, date(2024, 12, 9), 5, 0, 2), (1, 8, date(2024, 12, 16), 1, 0, 1)],
-        "Loc long, Sku long, Fecha date, units long, null_units long, lines long",
-    )
-    feed_stream._apply_to_current(spark, deltas, out, 0)
-    feed_stream._apply_to_current(spark, deltas, out, 0)
-    more = spark.createDataFrame([(1, 7, date(2024, 12, 10), 3, 0, 1)], deltas.schema)
-    feed_stream._apply_to_current(spark, more, out, 1)
-    rows = spark.read.parquet(out).select("Loc", "Sku", "Fecha", "units").collect()
-    assert sorted(tuple(r) for r in rows) == [
-        (1, 7, date(2024, 12, 9), 5),
-        (1, 7, date(2024, 12, 10), 3),
-        (1, 8, date(2024, 12, 16), 1),
-    ]
+
+
+def _totals(spark, out):
+    return sorted(tuple(r) for r in feed_stream.day_totals(spark, out).collect())
+
+
+def test_lines_wait_for_a_header_that_lands_later(spark, scratch_dir):
+    os.makedirs(os.path.join(scratch_dir, "landing"))
+    source = os.path.join(scratch_dir, "landing")
+    lines_out, totals_out = os.path.join(scratch_dir, "lines"), os.path.join(scratch_dir, "totals")
+    for name, rows in {"1": FILE_A[2:], "2": FILE_A[:1], "3": FILE_A[1:2]}.items():
+        _land(spark, rows, FEED_SCHEMA, scratch_dir, name)
+        feed_stream.ingest_lines(spark, source, lines_out)
+        feed_stream.ingest_day_totals(spark, source, totals_out)
+        if name == "1":
+            assert feed_stream.accepted_rows(spark, lines_out).count() == 0
+            assert [r["reason"] for r in feed_stream.quarantined_rows(spark, lines_out).collect()] == ["bad_header"]
+    assert sorted(r["line_no"] for r in feed_stream.accepted_rows(spark, lines_out).collect()) == [2, 3]
+    assert feed_stream.quarantined_rows(spark, lines_out).count() == 0
+    assert _totals(spark, totals_out) == [(1, 7, date(2024, 12, 9), 7, 2)]
+
+
+def test_the_copy_received_first_counts_even_if_it_lands_last(spark, scratch_dir):
+    """The later copy has a line in another week, which must go when the earlier copy lands."""
+    os.makedirs(os.path.join(scratch_dir, "landing"))
+    source, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    _land(spark, [*FILE_A_AGAIN, ("a.txt", 4, "2|7|2024-12-16|1", T3)], FEED_SCHEMA, scratch_dir, "later")
+    feed_stream.ingest_day_totals(spark, source, out)
+    assert _totals(spark, out) == [(1, 7, date(2024, 12, 9), 7, 2), (2, 7, date(2024, 12, 16), 1, 1)]
+    _land(spark, FILE_A, FEED_SCHEMA, scratch_dir, "earlier")
+    feed_stream.ingest_day_totals(spark, source, out)
+    assert _totals(spark, out) == [(1, 7, date(2024, 12, 9), 7, 2)]
+    catalog = spark.createDataFrame([(1, 4), (1, 4), (2, 4), (3, None)], "LOC long, REGION long")
+    assert [tuple(r) for r in feed_stream.region_day_totals(spark, out, catalog).collect()] == [(4, date(2024, 12, 9), 7, 1)]
+
+
+def test_a_replayed_batch_restores_a_lost_week(spark, scratch_dir):
+    """Without its commit record the last batch runs again, as after a crash while it replaced a week."""
+    os.makedirs(os.path.join(scratch_dir, "landing"))
+    source, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    _land(spark, FILE_A, FEED_SCHEMA, scratch_dir, "a")
+    feed_stream.ingest_day_totals(spark, source, out)
+    _land(spark, FILE_B, FEED_SCHEMA, scratch_dir, "b")
+    feed_stream.ingest_day_totals(spark, source, out)
+    expected = _totals(spark, out)
+    commits = os.path.join(out, "_checkpoint", "commits")
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(commits, name))
+    shutil.rmtree(os.path.join(out, "current", "week_start=2024-12-09"))
+    feed_stream.ingest_day_totals(spark, source, out)
+    assert _totals(spark, out) == expected == [(1, 7, date(2024, 12, 9), None, 3)]
 
 
 SALES_SCHEMA = "Loc long, Sku long, Fecha date, Uni long, loaded_at timestamp_ntz"
 
 
-def test_late_arrivals_and_watermark(spark, scratch_dir):
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo"])
+def test_late_arrivals_and_watermark(spark, scratch_dir, zone):
     """A row older than the watermark of earlier loads is dropped from the weekly totals."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        _check_late_arrivals_and_watermark(spark, scratch_dir)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def _check_late_arrivals_and_watermark(spark, scratch_dir):
     os.makedirs(os.path.join(scratch_dir, "landing"))
     source = os.path.join(scratch_dir, "landing")
     night1 = [(1, 7, date(2024, 3, 4), 5, datetime(2024, 3, 5, 3)), (1, 7, date(2024, 3, 5), 1, datetime(2024, 3, 6, 3))]
