@@ -11,7 +11,8 @@ from demandgrid.model import TEST, TRAIN
 from demandgrid.operators import matrices, merge
 from demandgrid.plans import exports
 from demandgrid.plans.feed import YEAR_END
-from demandgrid.sources.tables import sales_feed, store_catalog, unit_sales
+from demandgrid.sources.tables import sales_feed, store_catalog, unit_sales, workbooks
+from demandgrid.sources.workbooks import STORE_SHEET, read_sheet
 
 
 def _root():
@@ -30,6 +31,22 @@ def test_series_export_refuses_to_overwrite_and_names_region_and_plaza(spark, sc
     assert back.count() == exports.read_series_csv(spark, folder).count() > 0
 
 
+def test_series_from_received_files(spark, scratch_dir):
+    """A text extract and the workbooks' catalogue sheets give the series of a region's stores."""
+    books = workbooks(spark, _root())
+    stores = {r["LOC"] for r in read_sheet(books, STORE_SHEET).where("REGION = 1").collect()}
+    store, other = min(stores), max(stores) + 1000
+    extract = os.path.join(scratch_dir, "extract.txt")
+    with open(extract, "w") as file:
+        file.write("Loc|Sku|Fecha|Uni\n")
+        for sku, units in ((7, "5"), (7, "-2"), (7, "NA"), (8, "NA")):
+            file.write(f"{store}|{sku}|2024-03-04|{units}\n")
+        file.write(f"{other}|7|2024-03-04|100\n")
+    folder = exports.export_area_from_files(spark, extract, books, scratch_dir, 1)
+    got = {tuple(r) for r in exports.read_series_csv(spark, folder).collect()}
+    assert got == {(7, date(2024, 3, 4), 3), (8, date(2024, 3, 4), None)}
+
+
 def test_samples_overwrite_and_keep_column_order(spark, scratch_dir):
     sales = unit_sales(spark, _root())
     exports.build_samples(sales, scratch_dir).count()
