@@ -171,16 +171,16 @@ def area_week_rollup(
 
 
 def product_share_of_region(region_weeks: DataFrame, cols: Columns = SALES) -> DataFrame:
-    """Each product's share of its region's units in the same week."""
-    w = Window.partitionBy("REGION", "week")
-    region_units = F.sum("units").over(w)
-    return region_weeks.select(
-        "REGION",
-        cols.product,
-        "week",
-        "units",
-        region_units.alias("region_units"),
-    ).withColumn(
+    """Each product's share of its region's units in the same week.
+
+    The totals, one row per region and week, are joined back, so that the products
+    of a large region stay spread over many tasks.
+    """
+    totals = region_weeks.groupBy(F.col("REGION").alias("_region"), F.col("week").alias("_week")).agg(
+        F.sum("units").alias("region_units")
+    )
+    same = F.col("REGION").eqNullSafe(F.col("_region")) & F.col("week").eqNullSafe(F.col("_week"))
+    return region_weeks.join(totals, same).select("REGION", cols.product, "week", "units", "region_units").withColumn(
         "share",
         F.when(F.col("region_units") != 0, F.col("units") / F.col("region_units")),
     )
