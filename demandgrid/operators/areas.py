@@ -112,6 +112,35 @@ def region_week_totals(
     )
 
 
+def format_week_totals(sales: DataFrame, catalog: DataFrame, cols: Columns = SALES) -> DataFrame:
+    """Units per store format, product and true ISO week over all sales.
+
+    A store listed under two formats counts in both; null products and days, and
+    stores without a format, are left out.
+    """
+    formats = catalog.where(F.col("FORMATO").isNotNull()).select("LOC", "FORMATO").distinct()
+    rows = sales.where(F.col(cols.product).isNotNull() & F.col(cols.day).isNotNull())
+    return (
+        _with_areas(rows, formats, cols)
+        .groupBy("FORMATO", cols.product, week_label(cols.day, "iso").alias("week"))
+        .agg(F.coalesce(sum_units(cols.units), F.lit(0)).alias("units"))
+    )
+
+
+def every_area_series(sales: DataFrame, catalog: DataFrame, cols: Columns = SALES) -> DataFrame:
+    """Daily units per product for every region and every plaza, told apart by ``level``, from one join.
+
+    Regions have a null ``PLAZA``. A sale counts once in each area its store is listed under.
+    """
+    regions = region_memberships(catalog).select("LOC", F.lit("region").alias("level"), "REGION", F.lit(None).cast("string").alias("PLAZA"))
+    plazas = plaza_memberships(catalog).select("LOC", F.lit("plaza").alias("level"), "REGION", "PLAZA")
+    return (
+        _with_areas(sales, regions.unionByName(plazas), cols)
+        .groupBy("level", "REGION", "PLAZA", cols.product, cols.day)
+        .agg(sum_units(cols.units).alias("units"))
+    )
+
+
 def single_area_stores(catalog: DataFrame) -> DataFrame:
     """Stores with exactly one distinct ``(REGION, PLAZA)`` listing, both non-null.
 

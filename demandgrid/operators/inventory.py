@@ -104,7 +104,59 @@ def sales_between_counts(counts: DataFrame, sales: DataFrame) -> DataFrame:
     This is linear in the pair's days, where a range join would pair every sale
     day with every count. Only sales of counted pairs are kept, by a semi-join.
     """
-    cells = latest_per_cell(counts).select(*CELL, "UNIDADES")
+    return _between(latest_per_cell(counts), sales)
+
+
+def count_accuracy(counts: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each stock count beside the stock that the previous count and the sales since then imply.
+
+    Counts without units are passed over. Deliveries are not known, so they show as
+    positive differences.
+    """
+    known = _between(latest_per_cell(counts).where(F.col("UNIDADES").isNotNull()), sales)
+    expected = F.col("previous_units") - F.col("sold")
+    return known.select(
+        *CELL, "previous_date", F.col("UNIDADES").alias("counted"), expected.alias("expected"), (F.col("UNIDADES") - expected).alias("difference")
+    )
+
+
+def replenishment(counts: DataFrame, sales: DataFrame, blocks: int = 12, block_days: int = 7, cover: int = 4) -> DataFrame:
+    """Units to send to each store, so that it covers its busiest ``cover`` weeks in a row until the next count.
+
+    Demand is summed in ``blocks`` blocks of days that end on the last count date.
+    ``counted`` is false for pairs that sold in these blocks but have no usable count
+    on that date; they have no stock and no order.
+    """
+    schema = "LOC bigint, SKU bigint, on_hand bigint, target bigint, order_units bigint, counted boolean"
+    cut = last_count_date(counts)
+    if cut is None:
+        return counts.sparkSession.createDataFrame([], schema)
+    stock = _on_cut(counts, cut).where(F.col("UNIDADES").isNotNull()).select("LOC", "SKU", F.col("UNIDADES").alias("on_hand"))
+    first = cut - timedelta(days=blocks * block_days - 1)
+    block = F.floor(F.datediff(F.lit(cut), F.col(SALES.day)) / block_days)
+    in_block = [F.coalesce(F.sum(F.when(block == i, F.col(SALES.units))), F.lit(0)).alias(f"_b{i}") for i in range(blocks)]
+    demand = (
+        sales.where(F.col(SALES.day).between(F.lit(first), F.lit(cut)) & F.col(SALES.product).isNotNull())
+        .groupBy(F.col(SALES.store).alias("LOC"), F.col(SALES.product).alias("SKU"))
+        .agg(*in_block, F.coalesce(F.max(SALES.units) > 0, F.lit(False)).alias("_sold"))
+    )
+    runs = [sum(F.col(f"_b{j}") for j in range(i, i + cover)) for i in range(blocks - cover + 1)]
+    needed = demand.select("LOC", "SKU", "_sold", F.greatest(F.lit(0), *runs).cast("bigint").alias("_target"))
+    counted = F.col("on_hand").isNotNull()
+    target = F.coalesce("_target", F.lit(0))
+    return stock.join(needed, ["LOC", "SKU"], "full_outer").where(counted | F.col("_sold")).select(
+        "LOC",
+        "SKU",
+        "on_hand",
+        target.alias("target"),
+        F.when(counted, F.greatest(F.lit(0), target - F.col("on_hand"))).alias("order_units"),
+        counted.alias("counted"),
+    )
+
+
+def _between(cells: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each of the ``cells`` after a pair's first with the one before it and the units sold since."""
+    cells = cells.select(*CELL, "UNIDADES")
     pairs = cells.select("LOC", "SKU").distinct()
     days = (
         sales.where(F.col(SALES.product).isNotNull() & F.col(SALES.day).isNotNull())

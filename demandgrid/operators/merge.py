@@ -53,6 +53,30 @@ def feed_day_totals(feed: DataFrame, accepted: DataFrame | None = None) -> DataF
     return daily_totals(latest, "propagate").select(*KEYS, "units")
 
 
+def day_total_differences(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """Where two sets of day totals (``Loc, Sku, Fecha, units``) disagree, on the days that both hold.
+
+    The shared days, bounded by the calendar, come to the driver, so that the
+    history's scan reads only these.
+    """
+    ensure_checkpoint_dir(feed.sparkSession)
+    feed = feed.checkpoint()
+    covered = [r[0] for r in feed.select(SALES.day).distinct().collect()]
+    shared = [r[0] for r in history.where(F.col(SALES.day).isin(covered)).select(SALES.day).distinct().collect()]
+    sides = [
+        side.where(F.col(SALES.day).isin(shared)).select(*KEYS, F.col("units").alias(f"{name}_units"), F.lit(True).alias(f"_{name}"))
+        for side, name in ((history, "history"), (feed, "feed"))
+    ]
+    status = F.when(F.col("_feed").isNull(), "history_only").when(F.col("_history").isNull(), "feed_only").otherwise("different")
+    return (
+        sides[0]
+        .join(sides[1], KEYS, "full_outer")
+        .withColumn("status", status)
+        .where((F.col("status") != "different") | ~F.col("history_units").eqNullSafe(F.col("feed_units")))
+        .select(*KEYS, "status", "history_units", "feed_units")
+    )
+
+
 def _week_start(day: str = SALES.day):
     return F.date_trunc("week", F.col(day)).cast("date")
 

@@ -211,3 +211,18 @@ SELECT REGION, PLAZA, units, stores,
        CAST(DENSE_RANK() OVER (PARTITION BY REGION ORDER BY units DESC) AS INTEGER) AS rank
 FROM t
 """
+
+
+def store_format_week_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly units per store format and product over the whole history, to plan supply by format."""
+    return areas.format_week_totals(unit_sales(spark, root), store_catalog(spark, root))
+
+
+STORE_FORMAT_WEEK_TOTALS_SQL = """
+SELECT m.FORMATO, s.Sku, 'Semana_' || weekofyear(s.Fecha) || '_' || isoyear(s.Fecha) AS week,
+       CAST(COALESCE(SUM(s.Uni), 0) AS BIGINT) AS units
+FROM unit_sales s
+JOIN (SELECT DISTINCT LOC, FORMATO FROM store_catalog WHERE FORMATO IS NOT NULL) m ON s.Loc = m.LOC
+WHERE s.Sku IS NOT NULL AND s.Fecha IS NOT NULL
+GROUP BY 1, 2, 3
+"""

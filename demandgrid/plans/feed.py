@@ -85,6 +85,13 @@ def merge_sales_feed(spark: SparkSession, root: str) -> DataFrame:
     return merge.read_day_totals(spark, day_totals)
 
 
+def history_feed_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Day totals on which the raw feed and the loaded history disagree, to look at before a merge."""
+    return merge.day_total_differences(
+        merge.history_day_totals(unit_sales(spark, root)), merge.feed_day_totals(sales_feed(spark, root))
+    )
+
+
 def refresh_weekly_matrix_after_merge(spark: SparkSession, root: str) -> DataFrame:
     """Whole job: weekly cells of the year-end weeks, refreshed after a feed merge.
 
@@ -213,6 +220,27 @@ SELECT t.Loc, t.Sku, t.Fecha, CAST(t.units AS BIGINT), 'history' FROM tgt t
 WHERE NOT EXISTS (SELECT 1 FROM src s WHERE s.Loc = t.Loc AND s.Sku = t.Sku AND s.Fecha = t.Fecha)
 """
 
+HISTORY_FEED_DIFFERENCES_SQL = f"""
+WITH {classified_lines_sql()},
+latest AS (SELECT file_name, MAX(received_at) AS received_at FROM sales_feed GROUP BY 1),
+src AS (
+  SELECT a.Loc, a.Sku, a.Fecha, CASE WHEN COUNT(a.Uni) = COUNT(*) THEN SUM(a.Uni) END AS units
+  FROM acc a JOIN latest l ON a.file_name = l.file_name AND a.received_at = l.received_at
+  GROUP BY 1, 2, 3
+),
+tgt AS (
+  SELECT Loc, Sku, Fecha, CASE WHEN COUNT(Uni) = COUNT(*) THEN SUM(Uni) END AS units
+  FROM unit_sales WHERE Sku IS NOT NULL AND Fecha IS NOT NULL GROUP BY 1, 2, 3
+),
+days AS (SELECT Fecha FROM src INTERSECT SELECT Fecha FROM tgt)
+SELECT COALESCE(t.Loc, s.Loc) AS Loc, COALESCE(t.Sku, s.Sku) AS Sku, COALESCE(t.Fecha, s.Fecha) AS Fecha,
+       CASE WHEN s.Loc IS NULL THEN 'history_only' WHEN t.Loc IS NULL THEN 'feed_only' ELSE 'different' END AS status,
+       CAST(t.units AS BIGINT) AS history_units, CAST(s.units AS BIGINT) AS feed_units
+FROM tgt t FULL JOIN src s ON s.Loc = t.Loc AND s.Sku = t.Sku AND s.Fecha = t.Fecha
+WHERE COALESCE(t.Fecha, s.Fecha) IN (SELECT Fecha FROM days)
+  AND (s.Loc IS NULL OR t.Loc IS NULL OR t.units IS DISTINCT FROM s.units)
+"""
+
 REFRESH_WEEKLY_MATRIX_AFTER_MERGE_SQL = f"""
 WITH m AS ({MERGE_SALES_FEED_SQL}),
 p AS (SELECT * FROM m WHERE Fecha BETWEEN DATE '2024-11-25' AND DATE '2025-01-05'),

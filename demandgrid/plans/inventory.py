@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demandgrid.operators import inventory
-from demandgrid.sources.tables import inventory_snapshots, unit_sales
+from demandgrid.session import work_path
+from demandgrid.sources.tables import inventory_snapshots, unit_sales, write_parts
 
 
 def latest_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -92,3 +93,56 @@ SELECT p.LOC, p.SKU, p.FECHA_CORTE, p.UNIDADES, p.previous_date, p.previous_unit
                         AND s.Fecha <= p.FECHA_CORTE), 0) AS BIGINT) AS sold
 FROM p WHERE p.previous_date IS NOT NULL
 """
+
+
+def stock_count_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Each stock count against the stock implied by the previous count less the sales in between."""
+    return inventory.count_accuracy(inventory_snapshots(spark, root), unit_sales(spark, root))
+
+
+STOCK_COUNT_ACCURACY_SQL = """
+WITH cells AS (
+  SELECT LOC, SKU, FECHA_CORTE, arg_max_null(UNIDADES, CAPTURADO) AS counted FROM inventory_snapshots GROUP BY 1, 2, 3
+),
+p AS (
+  SELECT *, LAG(FECHA_CORTE) OVER w AS previous_date, LAG(counted) OVER w AS before
+  FROM cells WHERE counted IS NOT NULL WINDOW w AS (PARTITION BY LOC, SKU ORDER BY FECHA_CORTE)
+),
+e AS (
+  SELECT *, CAST(before - COALESCE((SELECT SUM(s.Uni) FROM unit_sales s
+                                    WHERE s.Loc = p.LOC AND s.Sku = p.SKU AND s.Fecha > p.previous_date
+                                      AND s.Fecha <= p.FECHA_CORTE), 0) AS BIGINT) AS expected
+  FROM p WHERE previous_date IS NOT NULL
+)
+SELECT LOC, SKU, FECHA_CORTE, previous_date, counted, expected, counted - expected AS difference FROM e
+"""
+
+
+def replenishment_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Whole job: units to send to each store from recent demand and the last stock count.
+
+    Written in one pass: the orders under ``counted=true``, and under
+    ``counted=false`` the pairs that sold but have no usable count.
+    """
+    proposed = inventory.replenishment(inventory_snapshots(spark, root), unit_sales(spark, root))
+    written = write_parts(proposed, work_path(spark, "replenishment", fresh=True), "counted")
+    return written.where("counted").drop("counted")
+
+
+REPLENISHMENT_ORDERS_SQL = """
+WITH cut AS (SELECT MAX(FECHA_CORTE) AS d FROM inventory_snapshots),
+oc AS (
+  SELECT LOC, SKU, arg_max_null(UNIDADES, CAPTURADO) AS on_hand FROM inventory_snapshots
+  WHERE FECHA_CORTE = (SELECT d FROM cut) GROUP BY 1, 2
+),
+starts AS (SELECT CAST(unnest(range(9)) AS INTEGER) AS b),
+runs AS (
+  SELECT s.Loc, s.Sku, b, SUM(s.Uni) AS units
+  FROM unit_sales s JOIN starts ON s.Fecha BETWEEN (SELECT d FROM cut) - 7 * (b + 4) + 1 AND (SELECT d FROM cut) - 7 * b
+  GROUP BY 1, 2, 3
+),
+t AS (SELECT Loc, Sku, GREATEST(MAX(units), 0) AS target FROM runs GROUP BY 1, 2)
+SELECT oc.LOC, oc.SKU, oc.on_hand, CAST(COALESCE(target, 0) AS BIGINT) AS target,
+       CAST(GREATEST(COALESCE(target, 0) - oc.on_hand, 0) AS BIGINT) AS order_units
+FROM oc LEFT JOIN t ON oc.LOC = t.Loc AND oc.SKU = t.Sku WHERE oc.on_hand IS NOT NULL
+"""

@@ -10,11 +10,12 @@ its rows into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandgrid.model import SALES
-from demandgrid.sources.tables import product_catalog, store_catalog, unit_sales
+from demandgrid.session import ensure_checkpoint_dir, work_path
+from demandgrid.sources.tables import product_catalog, store_catalog, unit_sales, write_parts
 
 SALES_COLUMNS = ["Loc", "Sku", "Fecha", "Uni", "loaded_at"]
 
@@ -275,3 +276,51 @@ def approx_heavy_products(spark: SparkSession, root: str, threshold: float = 0.0
         counts.select(SALES.product, (F.col("_n") / total).alias("share_est"))
         .where(F.col(SALES.product).isNotNull() & (F.col("share_est") >= F.lit(threshold)))
     )
+
+
+def unit_limits(records: DataFrame, spread: float = 3.0) -> DataFrame:
+    """Per product, the most units a record may plausibly have: ``_most``, far above the upper quartile.
+
+    Quartiles are exact. They come from the number of records per product and units,
+    so a product with very many records is only as large as its distinct units.
+    """
+    counts = records.where(F.col("Uni") > 0).groupBy(F.col("Sku").alias("_sku"), "Uni").count()
+    upto = F.sum("count").over(Window.partitionBy("_sku").orderBy("Uni"))
+    total = F.sum("count").over(Window.partitionBy("_sku"))
+    ranked = counts.select("_sku", "Uni", upto.alias("upto"), total.alias("total"))
+    low = F.min(F.when(F.col("upto") * 4 >= F.col("total"), F.col("Uni")))
+    high = F.min(F.when(F.col("upto") * 4 >= F.col("total") * 3, F.col("Uni")))
+    return ranked.groupBy("_sku").agg((high + spread * (high - low)).alias("_most"))
+
+
+def checked_records(records: DataFrame) -> DataFrame:
+    """Distinct sales records with a ``verdict``: ``kept``, ``incomplete`` or ``outlier``."""
+    complete = F.col("Sku").isNotNull() & F.col("Fecha").isNotNull() & F.col("Uni").isNotNull()
+    limits = unit_limits(records.where(complete))
+    verdict = F.when(~complete, "incomplete").when(F.col("Uni") > F.col("_most"), "outlier").otherwise("kept")
+    return records.join(limits, F.col("Sku") == F.col("_sku"), "left").select(*SALES_COLUMNS, verdict.alias("verdict"))
+
+
+def clean_sales_history(spark: SparkSession, root: str) -> DataFrame:
+    """Whole job: sales records without repeats, incomplete ones and extreme outliers.
+
+    Written in one pass with a folder per verdict, so what was removed stays with its
+    reason. Fails if any distinct record is missing from what was written.
+    """
+    ensure_checkpoint_dir(spark)
+    records = unit_sales(spark, root).select(*SALES_COLUMNS).distinct().checkpoint()
+    written = write_parts(checked_records(records), work_path(spark, "clean_sales", fresh=True), "verdict")
+    if written.count() != records.count():
+        raise RuntimeError("kept and rejected sales records do not add up to all distinct records")
+    return written.where("verdict = 'kept'").drop("verdict")
+
+
+CLEAN_SALES_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT Loc, Sku, Fecha, Uni, loaded_at FROM unit_sales
+           WHERE Sku IS NOT NULL AND Fecha IS NOT NULL AND Uni IS NOT NULL),
+o AS (SELECT Sku, Uni, ROW_NUMBER() OVER (PARTITION BY Sku ORDER BY Uni) AS i, COUNT(*) OVER (PARTITION BY Sku) AS n
+      FROM r WHERE Uni > 0),
+q AS (SELECT Sku, MAX(Uni) FILTER (WHERE i = CAST(ceil(n / 4.0) AS BIGINT)) AS q1,
+             MAX(Uni) FILTER (WHERE i = CAST(ceil(3 * n / 4.0) AS BIGINT)) AS q3 FROM o GROUP BY Sku)
+SELECT r.* FROM r LEFT JOIN q ON r.Sku = q.Sku WHERE q.Sku IS NULL OR r.Uni <= q3 + 3 * (q3 - q1)
+"""

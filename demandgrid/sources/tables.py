@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from demandgrid.model import SALES_EXTRACT_SCHEMA
 
@@ -35,6 +37,10 @@ def product_catalog(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "product_catalog")
 
 
+def price_listings(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "price_listings")
+
+
 def inventory_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "inventory_snapshots")
 
@@ -47,6 +53,15 @@ def workbooks(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "workbooks")
 
 
+def write_parts(rows: DataFrame, path: str, part: str) -> DataFrame:
+    """Write ``rows`` in one pass to a folder for each value of ``part``, and return them read back.
+
+    A filter on ``part`` then reads only that value's folder.
+    """
+    rows.write.partitionBy(part).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def read_sales_extract(
     spark: SparkSession, path: str, schema=SALES_EXTRACT_SCHEMA, infer: bool = False
 ) -> DataFrame:
@@ -68,3 +83,22 @@ def read_sales_extract(
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
+
+
+def read_untyped_extract(spark: SparkSession, path: str) -> DataFrame:
+    """Read a sales extract with types inferred from all its values.
+
+    Whole numbers are bigint however small they are, and a column without any value is
+    null in its usual type. Text where numbers or dates belong fails the read.
+    """
+    inferred = read_sales_extract(spark, path, infer=True)
+
+    def settled(field: T.StructField) -> Column:
+        kind = field.dataType
+        if isinstance(kind, T.IntegralType):
+            kind = T.LongType()
+        elif isinstance(kind, T.StringType) and field.name in SALES_EXTRACT_SCHEMA.names:
+            kind = SALES_EXTRACT_SCHEMA[field.name].dataType
+        return F.col(field.name).cast(kind)
+
+    return inferred.select(*[settled(field) for field in inferred.schema])

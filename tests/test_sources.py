@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import types as T
 
-from demandgrid.sources.tables import read_sales_extract
+from demandgrid.sources.tables import read_sales_extract, read_untyped_extract
 
 
 def _write(folder, name, text):
@@ -50,3 +50,10 @@ def test_inferred_schema(spark, scratch_dir):
     path = _write(scratch_dir, "d.txt", "Loc|Sku|Fecha|Uni\n1|100|2023-02-20|2\n2|100|2023-02-21|3\n")
     df = read_sales_extract(spark, path, infer=True)
     assert dict(df.dtypes)["Uni"] == "int" and df.count() == 2
+
+
+def test_inferred_whole_numbers_and_empty_columns(spark, scratch_dir):
+    path = _write(scratch_dir, "e.txt", "Loc|Sku|Fecha|Uni\n1|NA|2023-02-20|NA\n2|100|NA|NA\n")
+    df = read_untyped_extract(spark, path)
+    assert df.dtypes == [("Loc", "bigint"), ("Sku", "bigint"), ("Fecha", "date"), ("Uni", "bigint")]
+    assert [tuple(r) for r in df.orderBy("Loc").collect()] == [(1, None, date(2023, 2, 20), None), (2, 100, None, None)]
