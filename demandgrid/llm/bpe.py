@@ -40,7 +40,7 @@ _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 #: Pieces of more bytes are encoded one at a time.
 _LONG = 256
 #: Characters of text whose distinct pieces are encoded together.
-_AT_ONCE = 1 << 21
+_AT_ONCE = 1 << 18
 
 
 def character_classes() -> np.ndarray:
