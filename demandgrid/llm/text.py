@@ -43,6 +43,13 @@ def sequence_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(terms, starts) * _power_table("down", _INVERSE, len(values))[starts])
 
 
+def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """64-bit hashes of every ``width`` values in a row; none if there are fewer."""
+    n = max(0, len(values) - width + 1)
+    sums = np.append(np.uint64(0), np.cumsum(values * _power_table("up", _BASE, len(values)), dtype=np.uint64))
+    return mix((sums[width:] - sums[:n]) * _power_table("down", _INVERSE, n)) if n else np.empty(0, np.uint64)
+
+
 def word_hashes(
     texts: list[str | None], separators: bytes = WHITE_SPACE, stems: tuple[int, ...] = ()
 ) -> tuple[np.ndarray, ...]:

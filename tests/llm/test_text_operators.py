@@ -93,6 +93,21 @@ def test_shared_passages_are_found_and_cut_once(spark, odd_docs):
     assert before - after == 70
 
 
+def test_passages_with_changed_words_are_found(spark):
+    # The texts are made up.
+    rng = random.Random(2)
+    rows, sizes = [], [(n, share) for n in (50, 60, 100) for share in (0.0, 0.1, 0.15, 0.2)] * 5
+    for i, (n, share) in enumerate(sizes):
+        passage = words(rng, n)
+        edited = list(passage)
+        for at in rng.sample(range(1, n - 1), int(n * share)):
+            edited[at] = f"x{rng.randrange(10**6)}"
+        rows += [(2 * i + j, " ".join(words(rng, 30) + p + words(rng, 30))) for j, p in enumerate((passage, edited))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r["doc_id"] // 2 == r["other_doc_id"] // 2 for r in found)
+    assert len({r["doc_id"] // 2 for r in found}) >= 0.95 * len(sizes)
+
+
 def test_neighbours_reach_recall_and_skip_odd_vectors(spark):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(1500, 16))
