@@ -3,8 +3,8 @@
 Text blocks are grouped by their path of tags from the root. Running text has
 long blocks with much punctuation and few links; menus, lists of links and notices
 have not. Per path the length and the punctuation are summed, smoothed over
-neighbouring blocks and fused to one score. The paths above a threshold mark the
-element that holds the main text, and every block in it is kept, short ones too.
+neighbouring blocks and fused to one score. All blocks of the paths above a threshold
+are kept, and with them the short ones and headings of the element that holds them all.
 What a page itself names as a menu, footer, advert or comment is no main text.
 """
 
@@ -14,6 +14,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from os.path import commonprefix
 
 import pandas as pd
 from pyspark.sql import Column
@@ -42,6 +43,7 @@ ASIDE_NAMES = re.compile(
 )
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？؛؟]")
 _MAIN = {"article", "main"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class _Page(HTMLParser):
@@ -140,12 +142,23 @@ def path_scores(blocks: list[tuple[tuple[str, ...], str, int]]) -> dict[tuple[st
     return {path: (value / totals[path][0] * ratio[path]) ** 0.5 for path, value in sums.items()}
 
 
-def extract(html: str | None, threshold: float = 0.25, share: float = 0.9) -> str:
+def _tag(label: str) -> str:
+    return label.split(".")[0]
+
+
+def running_text(blocks: list[tuple[tuple[str, ...], str, int]], threshold: float) -> list[bool]:
+    """Whether each block's path scores at least ``threshold`` times the mean over all text."""
+    scores = path_scores(blocks)
+    mean = sum(scores[path] * len(text) for path, text, _ in blocks) / sum(len(text) for _, text, _ in blocks)
+    return [scores[path] >= threshold * mean for path, _, _ in blocks]
+
+
+def extract(html: str | None, threshold: float = 0.25) -> str:
     """The main text of a page, its blocks joined by line ends; empty if there is none.
 
     A path counts as running text if its score is at least ``threshold`` times the
-    mean over all text. The main text stands in the innermost element that holds at
-    least ``share`` of the running text.
+    mean over all text. The main text is all running text, the other blocks of the
+    innermost element that holds it, but for links, and the headings before it.
     """
     page = _Page()
     page.feed((html or "").replace("<![", "<! ["))
@@ -154,21 +167,17 @@ def extract(html: str | None, threshold: float = 0.25, share: float = 0.9) -> st
     blocks = [(path, text, links) for path, aside, text, links in page.blocks if not aside]
     if not blocks:
         return ""
-    scores = path_scores(blocks)
-    chars = sum(len(text) for _, text, _ in blocks)
-    mean = sum(scores[path] * len(text) for path, text, _ in blocks) / chars
-    held: dict[tuple[str, ...], int] = defaultdict(int)
-    running = 0
-    for path, text, _ in blocks:
-        if scores[path] >= threshold * mean:
-            running += len(text)
-            for depth in range(len(path) + 1):
-                held[path[:depth]] += len(text)
-    holders = [path for path, n in held.items() if n >= share * running and (not path or path[-1].split(".")[0] not in ("p", "h1", "h2", "h3"))]
-    main = max(holders, key=len, default=())
+    running = running_text(blocks, threshold)
+    main = tuple(commonprefix([path for (path, _, _), runs in zip(blocks, running) if runs]))
+    while main and _tag(main[-1]) in {"p", *_HEADINGS}:
+        main = main[:-1]
     kept = []
-    for path, text, links in blocks:
-        if path[: len(main)] == main and (scores[path] >= threshold * mean or 2 * links <= len(text)):
+    for i, (path, text, links) in enumerate(blocks):
+        around = path[:-1]
+        while around and _tag(around[-1]) == "header":
+            around = around[:-1]
+        heads = bool(path) and _tag(path[-1]) in _HEADINGS and main[: len(around)] == around and not any(running[:i])
+        if running[i] or ((heads or path[: len(main)] == main) and 2 * links <= len(text)):
             kept.append(text)
     return "\n".join(kept)
 

@@ -158,6 +158,14 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert [extraction.extract(p) for p in (None, "", "<![if x]>", "plain  text", "<p>")] == ["", "", "", "plain text", ""]
 
 
+def test_main_text_keeps_headline_and_lead_of_a_long_article():
+    # The pages are made up.
+    body = "".join(f"<p>Sentence {i}, and it goes on, long enough to count.</p>" for i in range(40))
+    inside = extraction.extract(f"<article><h1>Title</h1><p>The lead, in a few words, says it all.</p><div class=body>{body}</div></article>")
+    assert inside.startswith("Title\nThe lead, in a few words, says it all.\nSentence 0,") and inside.count("\n") == 41
+    assert extraction.extract(f"<article><h1>Title</h1><div class=body>{body}</div></article>").startswith("Title\nSentence 0,")
+
+
 def test_models_learn_from_few_rows_and_take_odd_texts(spark):
     # Languages and insults are made up.
     rng = random.Random(5)
