@@ -5,7 +5,8 @@ long blocks with much punctuation and few links; menus, lists of links and notic
 have not. Per path the length and the punctuation are summed, smoothed over
 neighbouring blocks and fused to one score. All blocks of the paths above a threshold
 are kept, and with them the short ones and headings of the element that holds them all.
-What a page itself names as a menu, footer, advert or comment is no main text.
+What a page itself names as a menu, footer, advert or comment is no main text,
+unless it holds nearly all running text: then the name tells of something else.
 """
 
 from __future__ import annotations
@@ -41,28 +42,30 @@ ASIDE_NAMES = re.compile(
     r"subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Words that make a name tell of a page's state, such as ``has-sidebar`` or ``comments-open``.
+STATES = re.compile(r"(?:^|[_-])(?:has|is|no|not|with|without|open|opened|closed|enabled|disabled|on|off)(?:$|[_-])", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？؛؟]")
 _MAIN = {"article", "main"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class _Page(HTMLParser):
-    """Collects the text blocks of a page with their paths."""
+    """Collects the text blocks of a page with their paths, and the paths of the elements around them that are named as asides."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []
+        self.open: list[tuple[str, str, bool, tuple[tuple[str, ...], ...]]] = []
         self.silent: list[str] = []
         self.links = 0
         self.parts: list[str] = []
         self.link_chars = 0
-        self.blocks: list[tuple[tuple[str, ...], bool, str, int]] = []
+        self.blocks: list[tuple[tuple[str, ...], tuple[tuple[str, ...], ...], str, int]] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
-        if text:
-            path = tuple(label for _, label, _ in self.open)
-            self.blocks.append((path, bool(self.open) and self.open[-1][2], text, self.link_chars))
+        if text and not (self.open and self.open[-1][2]):
+            path = tuple(label for _, label, _, _ in self.open)
+            self.blocks.append((path, self.open[-1][3] if self.open else (), text, self.link_chars))
         self.parts, self.link_chars = [], 0
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
@@ -94,14 +97,19 @@ class _Page(HTMLParser):
 
     def _open(self, tag: str, attributes: dict[str, str]) -> None:
         names = f"{attributes.get('class', '')} {attributes.get('id', '')}".strip()
-        aside = bool(self.open) and self.open[-1][2]
-        if tag in _MAIN and all(not a or t in ("form", "header") for t, _, a in self.open):
-            aside = False
+        label = f"{tag}.{names}" if names else tag
+        aside, named = self.open[-1][2:] if self.open else (False, ())
+        if tag in _MAIN:
+            aside &= not all(not a or t in ("form", "header") for t, _, a, _ in self.open)
+            named = tuple(path for path in named if _tag(path[-1]) not in ("form", "header"))
         if tag not in ("html", "body", "main"):
-            inside_main = any(t in _MAIN for t, _, _ in self.open)
+            inside_main = any(t in _MAIN for t, _, _, _ in self.open)
             aside |= tag in ASIDE_TAGS and not (tag == "header" and inside_main)
-            aside |= attributes.get("role", "").lower() in ASIDE_ROLES or bool(ASIDE_NAMES.search(names))
-        self.open.append((tag, f"{tag}.{names}" if names else tag, aside))
+            aside |= attributes.get("role", "").lower() in ASIDE_ROLES
+            if any(ASIDE_NAMES.search(name) and not STATES.search(name) for name in names.split()):
+                if not (tag == "header" and inside_main):
+                    named = (*named, (*(l for _, l, _, _ in self.open), label))
+        self.open.append((tag, label, aside, named))
 
     def handle_endtag(self, tag: str) -> None:
         if self.silent:
@@ -153,20 +161,44 @@ def running_text(blocks: list[tuple[tuple[str, ...], str, int]], threshold: floa
     return [scores[path] >= threshold * mean for path, _, _ in blocks]
 
 
-def extract(html: str | None, threshold: float = 0.25) -> str:
+def without_asides(
+    blocks: list[tuple[tuple[str, ...], tuple[tuple[str, ...], ...], str, int]], threshold: float, share: float
+) -> list[tuple[tuple[str, ...], str, int]]:
+    """The blocks outside elements named as asides; a name doesn't count if the element holds ``share`` of the running text.
+
+    If nothing else is left, the named elements with most running text stay.
+    """
+    plain = [(path, text, links) for path, _, text, links in blocks]
+    if not any(named for _, named, _, _ in blocks):
+        return plain
+    held: dict[tuple[str, ...], int] = defaultdict(int)
+    within: dict[tuple[tuple[str, ...], ...], int] = defaultdict(int)
+    for (_, named, text, _), runs in zip(blocks, running_text(plain, threshold)):
+        within[named] += len(text) * runs
+        for path in set(named):
+            held[path] += len(text) * runs
+    total = sum(within.values())
+    real = {path for path, chars in held.items() if chars < share * total}
+    if all(real.intersection(named) for named in within):
+        real -= set(max(within, key=within.__getitem__))
+    return [block for block, (_, named, _, _) in zip(plain, blocks) if not real.intersection(named)]
+
+
+def extract(html: str | None, threshold: float = 0.25, share: float = 0.9) -> str:
     """The main text of a page, its blocks joined by line ends; empty if there is none.
 
     A path counts as running text if its score is at least ``threshold`` times the
     mean over all text. The main text is all running text, the other blocks of the
-    innermost element that holds it, but for links, and the headings before it.
+    innermost element that holds it, but for links, and the headings before it. An
+    element with at least ``share`` of the running text is no aside, whatever its name.
     """
     page = _Page()
     page.feed((html or "").replace("<![", "<! ["))
     page.close()
     page.end_block()
-    blocks = [(path, text, links) for path, aside, text, links in page.blocks if not aside]
-    if not blocks:
+    if not page.blocks:
         return ""
+    blocks = without_asides(page.blocks, threshold, share)
     running = running_text(blocks, threshold)
     main = tuple(commonprefix([path for (path, _, _), runs in zip(blocks, running) if runs]))
     while main and _tag(main[-1]) in {"p", *_HEADINGS}:

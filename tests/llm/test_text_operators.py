@@ -166,6 +166,14 @@ def test_main_text_keeps_headline_and_lead_of_a_long_article():
     assert extraction.extract(f"<article><h1>Title</h1><div class=body>{body}</div></article>").startswith("Title\nSentence 0,")
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "no-sidebar", "with-menu", "comments-open", "widget", "share-page"])
+def test_main_text_survives_the_name_of_its_wrapper(name):
+    # The page is made up.
+    text = "A sentence, and it goes on, long enough to count."
+    page = f"<body><div class='{name}'><article class='post {name}'><p>{text}</p><p>{text}</p></article><div class=sidebar>More</div></div></body>"
+    assert extraction.extract(page) == f"{text}\n{text}"
+
+
 def test_models_learn_from_few_rows_and_take_odd_texts(spark):
     # Languages and insults are made up.
     rng = random.Random(5)
