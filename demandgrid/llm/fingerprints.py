@@ -82,11 +82,13 @@ def likeness(a: Column, b: Column) -> Column:
     def centred(difference: Column) -> Column:
         return F.pmod(difference + _HALF, F.lit(2 * _HALF)) - _HALF
 
+    # Counters differ by about half the difference in parts, which may be more than they hold.
     parts_apart = F.get(a, F.lit(0)) - F.get(b, F.lit(0))
+    half, odd = F.shiftright(parts_apart, 1), parts_apart.bitwiseAND(F.lit(1))
     squares = F.zip_with(
         F.slice(a, 3, _LANES),
         F.slice(b, 3, _LANES),
-        lambda x, y: sum((2 * centred(counter(x, s) - counter(y, s)) - parts_apart) ** 2 for s in (0, 16, 32, 48)),
+        lambda x, y: sum((2 * centred(counter(x, s) - counter(y, s) - half) - odd) ** 2 for s in (0, 16, 32, 48)),
     )
     apart = F.aggregate(squares, F.lit(0.0), lambda total, s: total + s) / _COUNTERS
     parts = F.get(a, F.lit(0)) + F.get(b, F.lit(0))

@@ -70,6 +70,13 @@ def test_fingerprints_ignore_order_and_follow_edits(spark):
     assert list(row) == [True, False, True, True, 1.0, 0]
 
 
+def test_likeness_of_texts_that_differ_by_many_parts(spark):
+    texts = ["\n".join(map(str, range(n))) for n in (40_000, 20_000)]
+    a, b = (fingerprints.fingerprint(F.col(x)) for x in "ab")
+    row = spark.createDataFrame([texts], "a string, b string").select(fingerprints.likeness(a, b), fingerprints.likeness(b, a)).first()
+    assert row[0] == row[1] == pytest.approx(2 / 3, abs=0.1)
+
+
 def test_near_duplicates_equal_brute_force(spark, odd_docs):
     rng = random.Random(3)
     prints = [rng.getrandbits(64) for _ in range(150)]
