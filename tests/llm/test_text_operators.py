@@ -116,13 +116,13 @@ def test_passages_with_changed_words_are_found(spark):
 
 
 def test_passages_of_common_phrases_are_found(spark):
-    # The texts are made up. Every five words of the passage also stand in a document of their own.
+    # The texts are made up. Every five words of the passage also stand in forty other documents.
     rng = random.Random(3)
     passage = words(rng, 50)
-    rows = [(i, " ".join(words(rng, 20) + passage[i : i + 5] + words(rng, 20))) for i in range(46)]
-    rows += [(100 + i, " ".join(words(rng, 20) + passage + words(rng, 20))) for i in range(4)]
+    rows = [(i, " ".join(words(rng, 20) + passage[i % 46 : i % 46 + 5] + words(rng, 20))) for i in range(46 * 40)]
+    rows += [(5000 + i, " ".join(words(rng, 20) + passage + words(rng, 20))) for i in range(2)]
     found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert len({r["doc_id"] for r in found}) == 3 and all(r["doc_id"] >= 100 for r in found)
+    assert [r["doc_id"] + r["other_doc_id"] for r in found] == [10_001]
 
 
 def test_neighbours_reach_recall_and_skip_odd_vectors(spark):
