@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandgrid.llm.alignment import align_tokens
 from demandgrid.llm.bpe import Tokenizer
+from demandgrid.llm.exact import exact_copies, track_copies
 from demandgrid.llm.extraction import main_text
 from demandgrid.llm.language import LanguageModel, language
 from demandgrid.llm.mixing import cycled_weights, mix_sources, word_count
 from demandgrid.llm.neighbours import nearest_neighbours
 from demandgrid.llm.passages import repeated_passages
+from demandgrid.llm.search import ranked_documents
 from demandgrid.llm.simhash import near_duplicates
 from demandgrid.llm.toxicity import ToxicityModel, toxicity
 from demandgrid.llm.warc import read_archives, resolve_revisits, write_archives
@@ -97,3 +100,23 @@ def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of fifty words or more that documents share with another document."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return repeated_passages(docs).select("doc_id", "from_word", "to_word", "other_doc_id", "similarity")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary overlap in each document, with a digest of the aligned groups."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = align_tokens(docs, digest=True)
+    measures = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return found.select("doc_id", *measures, F.col("groups").alias("groups_sha256"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with equal texts, found as a stream; the one with the largest doc_id stays."""
+    source, out = f"{folder}/documents.parquet", work_path(spark, "exact_copies", fresh=True)
+    track_copies(spark, source, out)
+    return exact_copies(spark, source, out).withColumnRenamed("digest", "text_sha256")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

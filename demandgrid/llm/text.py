@@ -38,9 +38,14 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def sequence_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the sequences that begin at ``starts``, each reaching to the next."""
-    terms = (values.astype(np.uint64) + np.uint64(1)) * _power_table("up", _BASE, len(values))
-    return mix(np.add.reduceat(terms, starts) * _power_table("down", _INVERSE, len(values))[starts])
+    """64-bit hashes of the sequences that begin at ``starts``, each reaching to the next.
+
+    Every value is hashed together with its place, so that no pattern of values can
+    cancel out in the sum, as patterns do in a polynomial modulo a power of two.
+    """
+    place = np.arange(len(values)) - np.repeat(starts, np.diff(starts, append=len(values)))
+    terms = mix((values.astype(np.uint64) << np.uint64(32)) + place.astype(np.uint64) + np.uint64(1))
+    return mix(np.add.reduceat(terms, starts))
 
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:

@@ -44,6 +44,17 @@ def test_token_ids_equal_the_reference_tokenizer(spark):
         assert vocabulary.decode(ids).decode() == text
 
 
+def test_patterns_that_cancel_out_in_polynomials_are_told_apart():
+    """Two Thue-Morse strings have the same polynomial hash modulo 2^64, whatever its base."""
+    vocabulary = bpe.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    exact = tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    pattern = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    texts = [pattern, pattern.translate({97: "b", 98: "a"}), f"{pattern[:1024]} {pattern[1024:2048]}"]
+    for text, ids in zip(texts, vocabulary.encode_texts([" ".join(texts), *texts])[1:]):
+        assert np.frombuffer(ids, "<u4").tolist() == exact.encode_ordinary(text)
+    assert vocabulary.decode(vocabulary.encode_texts([" ".join(texts)])[0]).decode() == " ".join(texts)
+
+
 def test_mix_meets_targets_and_limits(spark, odd_docs):
     plan = mixing.mix_sources(odd_docs, mixing.cycled_weights(odd_docs), block_words=4, shard_words=1000)
     rows = plan.select("row.doc_id", "row.source", "size", "source_size", "target", "taken").collect()
