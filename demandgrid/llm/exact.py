@@ -24,6 +24,7 @@ from demandgrid.session import ensure_checkpoint_dir
 
 STATE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
 }
@@ -48,10 +49,12 @@ def track_copies(
 
     ``source`` is a Parquet file or folder with ``doc_id`` and ``text``. ``out`` keeps the state's
     checkpoint and a table of the groups that each batch changed. A run that broke off goes on
-    where it stopped: a batch that is done again replaces its own part of the table.
+    where it stopped: a batch that is done again replaces its own part of the table. The state keeps
+    the number of partitions that ``spark.sql.shuffle.partitions`` gives at the first call.
     """
     session = spark.newSession()
-    for name, value in STATE.items():
+    partitions = "spark.sql.shuffle.partitions"
+    for name, value in {**STATE, partitions: spark.conf.get(partitions)}.items():
         session.conf.set(name, value)
     reader = session.readStream.schema(spark.read.parquet(source).schema)
     if files_per_batch:
