@@ -25,6 +25,7 @@ from demandgrid.session import ensure_checkpoint_dir
 STATE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
 }
@@ -86,26 +87,23 @@ def exact_copies(spark: SparkSession, source: str, out: str, digest: Callable[[C
     groups = groups.select(F.col("digest").alias("_digest"), "g.*")
     documents = _located(spark.read.parquet(source), digest)
 
-    several = groups.where("size > 1")
-    found = (F.col("entry.file") == F.col("kept.file")) & (F.col("entry.row") == F.col("kept.row"))
-    content = documents.join(several, found).select("_digest", "kept", "size", F.col("text").alias("content"))
-    compared = documents.join(content, F.col("digest") == F.col("_digest"), "left").select(
-        "digest",
-        "entry",
-        F.coalesce("kept", "entry").alias("kept"),
-        F.coalesce("size", F.lit(1)).alias("size"),
-        F.when(F.col("text") != F.col("content"), F.col("text")).alias("other"),
-    ).checkpoint()
-
-    others = compared.where(F.col("other").isNotNull())
-    own = others.groupBy(F.col("digest").alias("_digest"), F.col("other").alias("_other")).agg(
-        F.max("entry").alias("_kept"), F.count(F.lit(1)).alias("_size")
-    )
-    less = own.groupBy("_digest").agg(F.sum("_size").alias("_less"))
-    alike = compared.where(F.col("other").isNull()).join(less, F.col("digest") == F.col("_digest"), "left")
+    known = documents.select("digest", "entry").join(groups, F.col("digest") == F.col("_digest"), "left")
+    known = known.select("digest", "entry", F.coalesce("kept", "entry").alias("kept"), F.coalesce("size", F.lit(1)).alias("size")).checkpoint()
+
+    # Only texts of groups meet; each is fetched by its locator, which deals them out evenly.
+    copies = known.where("size > 1").select(F.col("digest").alias("_digest"), F.col("entry").alias("_entry"), (F.col("entry") == F.col("kept")).alias("_kept"))
+    here = (F.col("entry.file") == F.col("_entry.file")) & (F.col("entry.row") == F.col("_entry.row"))
+    texts = documents.select("entry", "text").join(copies, here).select("_digest", "_entry", "_kept", "text")
+    content = texts.where("_kept").select(F.col("_digest").alias("digest"), F.col("text").alias("content"))
+    met = texts.where("not _kept").join(content, F.col("_digest") == F.col("digest"))
+    others = met.where("text != content").select("_digest", "_entry", "text").checkpoint()
+
+    own = others.groupBy("_digest", "text").agg(F.max("_entry").alias("kept"), F.count(F.lit(1)).alias("size"))
+    less = own.groupBy("_digest").agg(F.sum("size").alias("_less"))
+    alike = known.join(others, F.col("entry") == F.col("_entry"), "left_anti").join(less, F.col("digest") == F.col("_digest"), "left")
     alike = alike.select("digest", "entry", "kept", (F.col("size") - F.coalesce("_less", F.lit(0))).alias("size"))
-    apart = others.join(own, (F.col("digest") == F.col("_digest")) & (F.col("other") == F.col("_other")))
-    every = alike.unionByName(apart.select("digest", "entry", F.col("_kept").alias("kept"), F.col("_size").alias("size")))
+    apart = others.join(own, ["_digest", "text"]).select(F.col("_digest").alias("digest"), F.col("_entry").alias("entry"), "kept", "size")
+    every = alike.unionByName(apart)
     return every.select(
         F.col("entry.doc_id").alias("doc_id"),
         F.col("kept.doc_id").alias("keep_id"),
