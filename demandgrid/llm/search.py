@@ -227,7 +227,7 @@ def _ranked(docs: DataFrame, texts: list[str | None], k: int) -> DataFrame:
         items.append((np.array([p for _, p in heaviest], np.int64), np.array([-w for w, _ in heaviest], np.int64)))
 
     vectors = impact_vectors(frequencies, documents, max(all_terms, 1))
-    vectors.repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length")).write.parquet(f"{base}/vectors")
+    vectors.repartitionByRange(F.desc("length"), "doc_id").sortWithinPartitions(F.desc("length")).write.parquet(f"{base}/vectors")
     vectors = spark.read.parquet(f"{base}/vectors")
     share = max(0.0, 1 - FIRST / max(documents, 1))
     longest = vectors.agg(F.percentile_approx("length", share)).first()[0] or 0.0
