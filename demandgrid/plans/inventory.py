@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from demandgrid.operators import inventory
-from demandgrid.session import work_path
-from demandgrid.sources.tables import inventory_snapshots, unit_sales, write_parts
+from demandgrid.operators import inventory, transfers
+from demandgrid.plans.exports import store_areas
+from demandgrid.session import ensure_checkpoint_dir, work_path
+from demandgrid.sources.tables import inventory_snapshots, store_catalog, unit_sales, write_parts
 
 
 def latest_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -146,3 +149,34 @@ SELECT oc.LOC, oc.SKU, oc.on_hand, CAST(COALESCE(target, 0) AS BIGINT) AS target
        CAST(GREATEST(COALESCE(target, 0) - oc.on_hand, 0) AS BIGINT) AS order_units
 FROM oc LEFT JOIN t ON oc.LOC = t.Loc AND oc.SKU = t.Sku WHERE oc.on_hand IS NOT NULL
 """
+
+
+def plaza_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Whole job: transfers between the stores of a plaza that cover shortages before anything is ordered.
+
+    Writes the transfers, and what each store still has to order afterwards.
+    """
+    ensure_checkpoint_dir(spark)
+    out = work_path(spark, "plaza_transfers", fresh=True)
+    stock = inventory.replenishment(inventory_snapshots(spark, root), unit_sales(spark, root)).where("counted")
+    balance = transfers.stock_balance(stock, store_areas(store_catalog(spark, root))).checkpoint()
+    transfers.transfers(balance).write.parquet(os.path.join(out, "transfers"))
+    moved = spark.read.parquet(os.path.join(out, "transfers"))
+    transfers.open_shortages(balance, moved).write.parquet(os.path.join(out, "to_order"))
+    return moved
+
+
+PLAZA_TRANSFERS_SQL = f"""
+WITH o AS ({REPLENISHMENT_ORDERS_SQL}),
+r AS (SELECT LOC, MIN(REGION) AS REGION FROM store_catalog GROUP BY LOC),
+a AS (SELECT r.LOC, r.REGION, MIN(s.PLAZA) AS PLAZA FROM r JOIN store_catalog s ON s.LOC = r.LOC AND s.REGION = r.REGION GROUP BY 1, 2),
+b AS (SELECT a.REGION, a.PLAZA, o.SKU, o.LOC, o.on_hand - o.target AS surplus FROM o JOIN a ON a.LOC = o.LOC
+      WHERE a.PLAZA IS NOT NULL AND o.on_hand <> o.target),
+e AS (SELECT *, SUM(ABS(surplus)) OVER (PARTITION BY REGION, PLAZA, SKU, surplus > 0 ORDER BY ABS(surplus) DESC, LOC
+                                        ROWS UNBOUNDED PRECEDING) AS stop FROM b),
+s AS (SELECT *, stop - ABS(surplus) AS start FROM e)
+SELECT g.REGION, g.PLAZA, g.SKU, g.LOC AS from_loc, t.LOC AS to_loc,
+       CAST(LEAST(g.stop, t.stop) - GREATEST(g.start, t.start) AS BIGINT) AS units
+FROM s g JOIN s t ON g.REGION = t.REGION AND g.PLAZA = t.PLAZA AND g.SKU = t.SKU
+ AND g.surplus > 0 AND t.surplus < 0 AND g.start < t.stop AND t.start < g.stop
+"""

@@ -250,6 +250,56 @@ FROM n WHERE nxt - Fecha > 1
 """
 
 
+def lost_sales(spark: SparkSession, root: str, most_chance: float = 0.05) -> DataFrame:
+    """Runs of days without sales that steady demand would hardly leave, with the units probably lost.
+
+    ``chance`` is about how many runs of that length or longer a series with as many active
+    days would have by accident. Units are estimated from the series' other days.
+    """
+    sales = unit_sales(spark, root).where(F.col(SALES.product).isNotNull() & F.col(SALES.day).isNotNull())
+    days = matrices.by_pair(sales).groupBy(SALES.store, SALES.product, SALES.day).agg(F.sum(SALES.units).alias("_units"))
+    series = Window.partitionBy(SALES.store, SALES.product)
+    span = F.datediff(F.max(SALES.day).over(series), F.min(SALES.day).over(series)) + 1
+    known = days.select(
+        SALES.store,
+        SALES.product,
+        F.col(SALES.day).alias("_day"),
+        F.lead(SALES.day).over(series.orderBy(SALES.day)).alias("_next"),
+        F.count(F.lit(1)).over(series).alias("_active"),
+        span.alias("_span"),
+        F.greatest(F.coalesce(F.sum("_units").over(series), F.lit(0)), F.lit(0)).alias("_sold"),
+    )
+    length = F.datediff("_next", "_day") - 1
+    gaps = known.where(length > 0).withColumn("days", length)
+    chance = F.col("_active") * F.pow(1 - F.col("_active") / F.col("_span"), F.col("days"))
+    unlikely = gaps.withColumn("chance", chance).where(F.col("chance") < most_chance)
+    usual = F.col("_sold") / (F.col("_span") - F.sum("days").over(series))
+    return unlikely.select(
+        SALES.store,
+        SALES.product,
+        F.date_add("_day", 1).alias("gap_start"),
+        F.date_sub("_next", 1).alias("gap_end"),
+        "days",
+        "chance",
+        (F.col("days") * usual).alias("lost_units"),
+    )
+
+
+LOST_SALES_SQL = f"""
+WITH s AS (
+  SELECT Loc, Sku, COUNT(DISTINCT Fecha) AS active, MAX(Fecha) - MIN(Fecha) + 1 AS span, GREATEST(COALESCE(SUM(Uni), 0), 0) AS sold
+  FROM unit_sales WHERE Sku IS NOT NULL AND Fecha IS NOT NULL GROUP BY 1, 2
+),
+g AS (
+  SELECT g.*, s.span, s.sold, s.active * POW(1 - s.active / s.span, g.days) AS chance
+  FROM ({SERIES_GAPS_SQL}) g JOIN s ON g.Loc = s.Loc AND g.Sku = s.Sku
+)
+SELECT Loc, Sku, gap_start, gap_end, days, chance,
+       days * sold / (span - SUM(days) OVER (PARTITION BY Loc, Sku)) AS lost_units
+FROM g WHERE chance < 0.05
+"""
+
+
 def format_date(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct sale day as zero-padded ISO text, the daily matrix column name."""
     days = unit_sales(spark, root).where(F.col(SALES.day).isNotNull()).select(SALES.day).distinct()

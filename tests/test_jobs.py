@@ -47,6 +47,21 @@ def test_series_from_received_files(spark, scratch_dir):
     assert got == {(7, date(2024, 3, 4), 3), (8, date(2024, 3, 4), None)}
 
 
+def test_samples_from_an_extract(spark, scratch_dir):
+    """A made-up extract gives both matrices; columns that its header swaps fail the read."""
+    extract = os.path.join(scratch_dir, "extract.txt")
+    lines = ["1|7|2023-02-20|5", "1|7|2023-02-26|NA", "1|7|2023-02-20|2", "1|NA|2024-02-19|-3", "2|7|2024-05-13|9"]
+    with open(extract, "w") as file:
+        file.write("\n".join(["Loc|Sku|Fecha|Uni", *lines]))
+    found = exports.weekly_samples_from_extract(spark, extract, os.path.join(scratch_dir, "out"))
+    assert {tuple(r) for r in found.where("units != 0").collect()} == {("train", 1, 7, "Semana_8_2023", 7), ("test", 1, None, "Semana_8_2024", -3)}
+    assert found.count() == 52 + 12
+    with open(extract, "w") as file:
+        file.write("Sku|Loc|Fecha|Uni\n7|1|2023-02-20|5")
+    with pytest.raises(Exception):
+        exports.weekly_samples_from_extract(spark, extract, os.path.join(scratch_dir, "out"))
+
+
 def test_samples_overwrite_and_keep_column_order(spark, scratch_dir):
     sales = unit_sales(spark, _root())
     exports.build_samples(sales, scratch_dir).count()
