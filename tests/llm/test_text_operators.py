@@ -136,6 +136,22 @@ def test_passages_of_common_phrases_are_found(spark):
     assert [r["doc_id"] + r["other_doc_id"] for r in found] == [10_001]
 
 
+def test_edited_passages_of_common_phrases_are_found(spark):
+    """Hundred-word passages with a tenth of their words changed, all phrases of which stand in other documents too."""
+    rng = random.Random(8)
+    rows, n = [], 40
+    for i in range(n):
+        passage = words(rng, 100)
+        rows += [(10_000 * (i + 1) + j, " ".join(words(rng, 20) + passage[j % 94 : j % 94 + 6] + words(rng, 20))) for j in range(94 * 2)]
+        edited = list(passage)
+        for at in rng.sample(range(1, 99), 10):
+            edited[at] = f"x{rng.randrange(10**6)}"
+        rows += [(10_000 * (i + 1) + 5000 + j, " ".join(words(rng, 30) + p + words(rng, 30))) for j, p in enumerate((passage, edited))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    pairs = {(r["doc_id"] // 10_000, r["other_doc_id"] // 10_000) for r in found if {r["doc_id"] % 10_000, r["other_doc_id"] % 10_000} == {5000, 5001}}
+    assert len(pairs) >= 0.9 * n and all(a == b for a, b in pairs)
+
+
 def test_neighbours_reach_recall_and_skip_odd_vectors(spark):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(1500, 16))
