@@ -10,10 +10,13 @@ its rows into one task.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandgrid.model import SALES
+from demandgrid.operators.products import linked_codes, master_codes
 from demandgrid.session import ensure_checkpoint_dir, work_path
 from demandgrid.sources.tables import product_catalog, store_catalog, unit_sales, write_parts
 
@@ -184,6 +187,33 @@ FROM store_catalog WHERE PLAZA IS NOT NULL GROUP BY PLAZA HAVING COUNT(DISTINCT
 """
 
 
+def product_master(spark: SparkSession, root: str) -> DataFrame:
+    """Whole job: one master code for each product that is listed under several codes.
+
+    Writes the linked codes with their share of common words, for review, and the master codes.
+    """
+    catalog = product_catalog(spark, root)
+    out = work_path(spark, "product_master", fresh=True)
+    linked_codes(catalog).write.parquet(os.path.join(out, "links"))
+    links = spark.read.parquet(os.path.join(out, "links"))
+    master_codes(catalog, links).write.parquet(os.path.join(out, "codes"))
+    return spark.read.parquet(os.path.join(out, "codes"))
+
+
+PRODUCT_MASTER_SQL = r"""
+WITH RECURSIVE d AS (
+  SELECT DISTINCT SKU, list_distinct(list_filter(regexp_split_to_array(lower(DESCRIPCION), '\s+'), lambda w: w <> '')) AS words
+  FROM product_catalog WHERE DESCRIPCION IS NOT NULL
+),
+l AS (
+  SELECT DISTINCT a.SKU AS a, b.SKU AS b FROM d a JOIN d b ON a.SKU <> b.SKU AND len(a.words) > 0
+   AND len(list_intersect(a.words, b.words)) >= 0.8 * len(list_distinct(list_concat(a.words, b.words))) - 1e-9
+),
+r AS (SELECT DISTINCT SKU, SKU AS other FROM product_catalog UNION SELECT r.SKU, l.b FROM r JOIN l ON l.a = r.other)
+SELECT SKU, MIN(other) AS master_sku, COUNT(*) AS codes FROM r GROUP BY SKU
+"""
+
+
 def product_catalog_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Products listed more than once in the product catalogue, with their price spread."""
     return (

@@ -14,6 +14,7 @@ from demandgrid.session import ensure_checkpoint_dir, work_path
 from demandgrid.sources.tables import store_catalog, table_path
 from demandgrid.streaming import feed as feed_stream
 from demandgrid.streaming import sales as sales_stream
+from demandgrid.streaming import silence
 
 
 def stream_sales_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -54,6 +55,21 @@ def stream_weekly_totals_watermark(spark: SparkSession, root: str) -> DataFrame:
     return sales_stream.closed_weeks(spark, out)
 
 
+def stream_silent_stores(spark: SparkSession, root: str) -> DataFrame:
+    """Stores without a load for seven days or more, reported while the nightly loads stream in."""
+    out = work_path(spark, "stream_silent_stores", fresh=True)
+    silence.watch_stores(spark, table_path(root, "unit_sales"), out)
+    return silence.silences(spark, out)
+
+
+STREAM_SILENT_STORES_SQL = """
+WITH d AS (SELECT DISTINCT Loc, CAST(loaded_at AS DATE) AS day FROM unit_sales),
+n AS (SELECT *, LEAD(day) OVER (PARTITION BY Loc ORDER BY day) AS next FROM d),
+s AS (SELECT Loc, day + 1 AS since, next AS resumed, COALESCE(next - 1, (SELECT MAX(day) FROM d)) - day AS days FROM n)
+SELECT Loc, CAST(since AS DATE) AS silent_since, resumed, CAST(days AS INTEGER) AS days FROM s WHERE days >= 7
+"""
+
+
 STREAM_LATE_ARRIVALS_SQL = """
 SELECT Loc, Sku, Fecha, Uni, loaded_at, CAST(CAST(loaded_at AS DATE) - Fecha AS INTEGER) AS lag_days
 FROM unit_sales WHERE CAST(loaded_at AS DATE) - Fecha > 7

@@ -2,6 +2,8 @@
 
 import itertools
 import math
+import os
+import random
 from datetime import date, datetime
 
 import numpy as np
@@ -9,8 +11,9 @@ import pytest
 
 from demandgrid.functions.dates import period_labels
 from demandgrid.model import TRAIN
-from demandgrid.operators import coherent, prices, shifts, transfers
+from demandgrid.operators import coherent, prices, products, shifts, transfers
 from demandgrid.plans import history
+from demandgrid.streaming import silence
 
 
 def rows(df):
@@ -120,3 +123,45 @@ def test_moves_and_corrections_of_store_areas(spark):
     sales = spark.createDataFrame([(1, 7, date(2023, 12, 31), 1), (1, 7, d[1], 2), (1, 7, d[3], 4), (1, 7, d[6], 8)], "Loc long, Sku long, Fecha date, Uni long")
     expected = [("plaza", 1, "NORTE", 7, d[1], 2), ("plaza", 1, "SUR", 7, d[3], 4), ("region", 1, None, 7, d[1], 2), ("region", 1, None, 7, d[3], 4)]
     assert rows(history.moving_area_series(sales, areas)) == expected
+
+
+def test_codes_with_alike_descriptions_share_a_master(spark):
+    rng = random.Random(1)
+    stock = [f"w{i}" for i in range(14)]
+    texts = [rng.sample(stock, rng.randrange(1, 12)) for _ in range(300)]
+    texts += [[*t, "extra"] for t in texts[:40]] + [[w.upper() for w in t[::-1]] for t in texts[40:60]]
+    rows_ = [(i, "  ".join(t)) for i, t in enumerate(texts)] + [(900, None), (901, "  "), (0, "second listing of the first code"), (902, "SECOND listing of the first code code")]
+    links = products.linked_codes(spark.createDataFrame(rows_, "SKU long, DESCRIPCION string")).collect()
+    sets = [(i, frozenset((t or "").lower().split())) for i, t in rows_]
+    group = {i: i for i, _ in sets}
+
+    def root(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    for (i, a), (j, b) in itertools.combinations(sets, 2):
+        if a and b and len(a & b) >= 0.8 * len(a | b) - 1e-9:
+            group[max(root(i), root(j))] = min(root(i), root(j))
+    catalog = spark.createDataFrame(rows_, "SKU long, DESCRIPCION string")
+    found = {r["SKU"]: r["master_sku"] for r in products.master_codes(catalog, products.linked_codes(catalog)).collect()}
+    assert found == {i: root(i) for i in group}
+    assert found[902] == 0 and all(0.8 <= r["share"] <= 1 for r in links)
+
+
+def test_silences_survive_stops_and_end_with_the_next_load(spark, scratch_dir):
+    source, out = os.path.join(scratch_dir, "loads"), os.path.join(scratch_dir, "watch")
+    schema = "Loc long, Sku long, Fecha date, Uni long, loaded_at timestamp_ntz"
+
+    def land(*loads):
+        table = spark.createDataFrame([(store, None, None, None, datetime(2024, 3, day, 3)) for store, day in loads], schema)
+        table.coalesce(1).write.mode("append").parquet(source)
+        silence.watch_stores(spark, source, out)
+        return rows(silence.silences(spark, out))
+
+    d = {day: date(2024, 3, day) for day in range(1, 32)}
+    assert land((1, 1), (1, 1), (2, 1), (1, 8), (3, 2)) == [(2, d[2], None, 7)]
+    assert land((1, 9), (3, 10)) == [(2, d[2], None, 9), (3, d[3], d[10], 7)]
+    assert land((2, 12), (1, 17)) == [(1, d[10], d[17], 7), (2, d[2], d[12], 10), (3, d[11], None, 7), (3, d[3], d[10], 7)]
+    silence.watch_stores(spark, source, out)
+    assert len(rows(silence.silences(spark, out))) == 4
