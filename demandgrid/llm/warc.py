@@ -73,7 +73,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000, records
     header = _fields(
         WARC_Type=F.when(revisit, "revisit").otherwise("response"),
         WARC_Record_ID=_record_id(F.col("page_id"), F.col("digest")),
-        WARC_Date=F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        WARC_Date=F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         WARC_Target_URI=F.col("url"),
         WARC_Payload_Digest=F.concat(F.lit("sha1:"), F.col("digest")),
         WARC_Refers_To=F.when(revisit, _record_id(F.col("original"), F.col("digest"))),

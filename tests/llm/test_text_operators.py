@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import datetime, timezone
 
 import numpy as np
 import pytest
@@ -172,6 +173,18 @@ def test_neighbours_reach_recall_and_skip_odd_vectors(spark):
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_archives_are_dated_in_utc(spark, scratch_dir):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        warc.write_archives(spark.createDataFrame([(1, "u", "x")], "page_id long, url string, html string"), os.path.join(scratch_dir, "a"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    text = "".join(r["value"] for r in spark.read.text(os.path.join(scratch_dir, "a"), wholetext=True).collect())
+    written = datetime.fromisoformat(text.partition("WARC-Date: ")[2].partition("\r")[0])
+    assert abs((datetime.now(timezone.utc) - written).total_seconds()) < 600
+
+
 def test_archives_store_repeats_once(spark, scratch_dir):
     long = "<p>" + "\r\n\r\nWARC/1.1 é" * 100
     rows = [(1, "u1", long), (2, None, long), (3, "u3", "short"), (4, "u4", "short"), (5, "u5", None), (None, "u6", "x")]
