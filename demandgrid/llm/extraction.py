@@ -7,6 +7,8 @@ neighbouring blocks and fused to one score. All blocks of the paths above a thre
 are kept, and with them the short ones and headings of the element that holds them all.
 What a page itself names as a menu, footer, advert or comment is no main text,
 unless it holds nearly all running text: then the name tells of something else.
+Within the article, names that also stand for subjects, such as ``share-prices``, only count where
+the text doesn't run.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from pyspark.sql import functions as F
 
 #: Elements whose content is never text of the page.
 SILENT = {"script", "style", "head", "title", "noscript", "template", "iframe", "object", "svg", "canvas", "select", "textarea", "button"}
+#: Those of them that also end a block of text; the others only interrupt it.
+SILENT_BLOCKS = {"head", "title", "template", "iframe", "object"}
 #: Elements that stand inside a line of text and don't end a block.
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
@@ -37,11 +41,15 @@ ASIDE_TAGS = {"nav", "footer", "aside", "form", "header", "menu", "dialog"}
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "alert", "dialog"}
 #: Words of a class or id that tell the same.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|masthead|menu|modal|nav|"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comment(?!ar|at)\w*|consent|cookies?|disclaimer|footer|header|masthead|menu|modal|nav|"
     r"navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|reply|respond|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names that may also stand for a subject of the article.
+SUBJECTS = re.compile(r"(?:^|[_-])(?:header|masthead|share|sharing|menu)(?:$|[_-])", re.IGNORECASE)
+#: Names of an article's own header.
+OWN_HEADER = re.compile(r"^(?:article|content|entry|page|post|story)[_-]+header$", re.IGNORECASE)
 #: Words that make a name tell of a page's state, such as ``has-sidebar`` or ``comments-open``.
 STATES = re.compile(r"(?:^|[_-])(?:has|is|no|not|with|without|open|opened|closed|enabled|disabled|on|off)(?:$|[_-])", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？؛؟]")
@@ -60,6 +68,8 @@ class _Page(HTMLParser):
         self.parts: list[str] = []
         self.link_chars = 0
         self.blocks: list[tuple[tuple[str, ...], tuple[tuple[str, ...], ...], str, int]] = []
+        #: Elements of the article whose name may stand for its subject.
+        self.subjects: set[tuple[str, ...]] = set()
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -78,7 +88,8 @@ class _Page(HTMLParser):
             if tag == "br":
                 self.parts.append(" ")
             return
-        self.end_block()
+        if tag not in SILENT or tag in SILENT_BLOCKS:
+            self.end_block()
         if tag in SILENT:
             self.silent.append(tag)
         elif tag not in VOID:
@@ -106,9 +117,12 @@ class _Page(HTMLParser):
             inside_main = any(t in _MAIN for t, _, _, _ in self.open)
             aside |= tag in ASIDE_TAGS and not (tag == "header" and inside_main)
             aside |= attributes.get("role", "").lower() in ASIDE_ROLES
-            if any(ASIDE_NAMES.search(name) and not STATES.search(name) for name in names.split()):
-                if not (tag == "header" and inside_main):
-                    named = (*named, (*(l for _, l, _, _ in self.open), label))
+            telling = [n for n in names.split() if ASIDE_NAMES.search(n) and not STATES.search(n) and not OWN_HEADER.search(n)]
+            if telling and not (tag == "header" and inside_main):
+                path = (*(l for _, l, _, _ in self.open), label)
+                named = (*named, path)
+                if inside_main and all(map(SUBJECTS.search, telling)):
+                    self.subjects.add(path)
         self.open.append((tag, label, aside, named))
 
     def handle_endtag(self, tag: str) -> None:
@@ -162,23 +176,26 @@ def running_text(blocks: list[tuple[tuple[str, ...], str, int]], threshold: floa
 
 
 def without_asides(
-    blocks: list[tuple[tuple[str, ...], tuple[tuple[str, ...], ...], str, int]], threshold: float, share: float
+    blocks: list[tuple[tuple[str, ...], tuple[tuple[str, ...], ...], str, int]], subjects: set[tuple[str, ...]], threshold: float, share: float
 ) -> list[tuple[tuple[str, ...], str, int]]:
     """The blocks outside elements named as asides; a name doesn't count if the element holds ``share`` of the running text.
 
+    Nor does it count for one of the ``subjects`` if most of its text runs.
     If nothing else is left, the named elements with most running text stay.
     """
     plain = [(path, text, links) for path, _, text, links in blocks]
     if not any(named for _, named, _, _ in blocks):
         return plain
     held: dict[tuple[str, ...], int] = defaultdict(int)
+    whole: dict[tuple[str, ...], int] = defaultdict(int)
     within: dict[tuple[tuple[str, ...], ...], int] = defaultdict(int)
     for (_, named, text, _), runs in zip(blocks, running_text(plain, threshold)):
         within[named] += len(text) * runs
         for path in set(named):
             held[path] += len(text) * runs
+            whole[path] += len(text)
     total = sum(within.values())
-    real = {path for path, chars in held.items() if chars < share * total}
+    real = {path for path, chars in held.items() if chars < share * total and not (path in subjects and 2 * chars > whole[path])}
     if all(real.intersection(named) for named in within):
         real -= set(max(within, key=within.__getitem__))
     return [block for block, (_, named, _, _) in zip(plain, blocks) if not real.intersection(named)]
@@ -189,7 +206,8 @@ def extract(html: str | None, threshold: float = 0.25, share: float = 0.9) -> st
 
     A path counts as running text if its score is at least ``threshold`` times the
     mean over all text. The main text is all running text, the other blocks of the
-    innermost element that holds it, but for links, and the headings before it. An
+    innermost element that holds it, and the headings before it. Links on their own stay only
+    in an article element or between running text. An
     element with at least ``share`` of the running text is no aside, whatever its name.
     """
     page = _Page()
@@ -198,18 +216,21 @@ def extract(html: str | None, threshold: float = 0.25, share: float = 0.9) -> st
     page.end_block()
     if not page.blocks:
         return ""
-    blocks = without_asides(page.blocks, threshold, share)
+    blocks = without_asides(page.blocks, page.subjects, threshold, share)
     running = running_text(blocks, threshold)
     main = tuple(commonprefix([path for (path, _, _), runs in zip(blocks, running) if runs]))
     while main and _tag(main[-1]) in {"p", *_HEADINGS}:
         main = main[:-1]
+    last = max(i for i, runs in enumerate(running) if runs)
     kept = []
     for i, (path, text, links) in enumerate(blocks):
         around = path[:-1]
         while around and _tag(around[-1]) == "header":
             around = around[:-1]
         heads = bool(path) and _tag(path[-1]) in _HEADINGS and main[: len(around)] == around and not any(running[:i])
-        if running[i] or ((heads or path[: len(main)] == main) and 2 * links <= len(text)):
+        inside = path[: len(main)] == main
+        flows = inside and (any(_tag(label) == "article" for label in path) or (any(running[:i]) and i < last))
+        if running[i] or flows or ((heads or inside) and 2 * links <= len(text)):
             kept.append(text)
     return "\n".join(kept)
 

@@ -205,6 +205,21 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert [extraction.extract(p) for p in (None, "", "<![if x]>", "plain  text", "<p>")] == ["", "", "", "plain text", ""]
 
 
+def test_main_text_keeps_everything_in_the_article():
+    """Made-up layouts whose names or elements look like what surrounds an article."""
+    text = "The market, as it was said, fell again; nobody knew why, and few asked. " * 3
+    p, line = f"<p>{text}</p>", text.strip()
+    headed = extraction.extract(f"<nav><a>Home</a></nav><article><div class='entry-header'><h1>Title</h1></div>{p}{p}</article>")
+    assert headed == f"Title\n{line}\n{line}"
+    section = extraction.extract(f"<article>{p}<section class='share-prices'>{p}</section>{p}{p}</article><div class=share><a>Send</a></div>")
+    assert section == "\n".join([line] * 4)
+    links = extraction.extract(f"<ul><li><a>Menu</a></li></ul><article>{p}<ul><li><a>One</a></li><li><a>Two</a></li></ul></article>")
+    assert links == f"{line}\nOne\nTwo"
+    cut = "<p>One sentence, cut <button>Copy</button>by a button <svg><text>x</text></svg>and <script>1</script>a script.</p>"
+    assert extraction.extract(f"<article>{cut}{p}</article>") == f"One sentence, cut by a button and a script.\n{line}"
+    assert extraction.extract(f"<article>{p}{p}<ol class='commentlist'><li>{p}</li></ol></article>") == f"{line}\n{line}"
+
+
 def test_main_text_keeps_headline_and_lead_of_a_long_article():
     # The pages are made up.
     body = "".join(f"<p>Sentence {i}, and it goes on, long enough to count.</p>" for i in range(40))
