@@ -55,7 +55,9 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFram
     """The Parquet table at ``path``, or an empty frame of ``schema`` before its first write."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
