@@ -2,10 +2,13 @@
 
 Centroids come from a bounded sample that is split until no cluster is large, so
 lists are about equally long. Every vector stands in the list of its nearest
-centroid, and in those of others that are nearly as near. A query finds its
-nearest centroids by a walk through a graph of centroids, which every executor
-holds, and reads the lists whose distance is within a ratio of the nearest.
-Within its lists, scores are exact.
+centroid, and in those of others that are nearly as near and lie in another
+direction. A query finds its nearest centroids by a walk through a graph of
+centroids, which every executor holds, and reads the lists whose distance is
+within a ratio of the nearest. That ratio is measured: a few queries are compared
+with all vectors, and it is set to what finds enough of their true neighbours. So
+vectors that form clusters cost little, and vectors without any still get their
+neighbours. Within its lists, scores are exact.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from demandgrid.session import ensure_checkpoint_dir, ship_package
 
 _LINKS = 16
+_ENTRIES = 1024
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -30,14 +34,17 @@ def _table(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_numpy()).astype(np.float64)
 
 
-def balanced_centroids(sample: np.ndarray, most: int, rng: np.random.Generator) -> np.ndarray:
-    """Centroids of clusters of at most ``most`` unit vectors, found by splitting large clusters with k-means."""
+def balanced_centroids(sample: np.ndarray, most: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Centroids and sizes of clusters of at most ``most`` unit vectors, found by splitting large clusters with k-means.
+
+    A cluster is larger only if its vectors all have the same direction.
+    """
     done, waiting = [], [sample]
     while waiting:
         points = waiting.pop()
         k = min(16, -(-len(points) // most) * 2)
         if len(points) <= most:
-            done.append(points.mean(axis=0))
+            done.append(points)
             continue
         centres = points[rng.choice(len(points), k, replace=False)]
         for _ in range(8):
@@ -46,10 +53,10 @@ def balanced_centroids(sample: np.ndarray, most: int, rng: np.random.Generator)
         nearest = (points @ centres.T).argmax(axis=1)
         parts = [points[nearest == c] for c in range(k) if (nearest == c).any()]
         if len(parts) == 1:
-            done.append(points.mean(axis=0))
+            done.append(points)
         else:
             waiting += parts
-    return _unit(np.stack(done))
+    return _unit(np.stack([points.mean(axis=0) for points in done])), np.array([len(points) for points in done])
 
 
 class CentroidGraph:
@@ -63,28 +70,88 @@ class CentroidGraph:
             scores = centroids[k : k + 1024] @ centroids.T
             near[k : k + 1024] = np.argpartition(-scores, near.shape[1] - 1, axis=1)[:, : near.shape[1]]
         self.links = np.concatenate([near, rng.integers(0, n, (n, 4))], axis=1)
-        self.entries = rng.choice(n, min(n, 32), replace=False)
+        self.entries = rng.choice(n, min(n, _ENTRIES), replace=False)
 
     def nearest(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``width`` nearest centroids that a best-first walk finds for each unit vector, with their distances."""
+        """The ``width`` nearest centroids that a best-first walk finds for each unit vector, with their distances.
+
+        The walk keeps a bounded list of the best centroids met, follows the links of the
+        best few that it has not followed yet, and ends when all on the list are followed.
+        """
         width = min(width, len(self.centroids))
+        room = max(width, 2 * _LINKS)
         rows = np.arange(len(vectors))[:, None]
-        scores = np.full((len(vectors), len(self.centroids)), -np.inf)
-        scores[:, self.entries] = vectors @ self.centroids[self.entries].T
-        expanded = np.zeros(scores.shape, bool)
-        while True:
-            best = np.argpartition(-scores, width - 1, axis=1)[:, :width]
-            open_scores = np.where(expanded[rows, best], -np.inf, scores[rows, best])
-            pick = best[rows[:, 0], open_scores.argmax(axis=1)]
-            active = np.flatnonzero(open_scores.max(axis=1) > -np.inf)
-            if not len(active):
+        seen = np.zeros((len(vectors), len(self.centroids)), bool)
+        seen[:, self.entries] = True
+        found = np.tile(self.entries, (len(vectors), 1))
+        scores = vectors @ self.centroids[self.entries].T
+        followed = np.zeros(found.shape, bool)
+        while not seen.all():
+            if found.shape[1] > room:
+                best = np.argpartition(-scores, room - 1, axis=1)[:, :room]
+                found, scores, followed = found[rows, best], scores[rows, best], followed[rows, best]
+            waiting = np.where(followed, -np.inf, scores)
+            if waiting.max() == -np.inf:
                 break
-            expanded[active, pick[active]] = True
-            new = self.links[pick[active]]
-            scores[active[:, None], new] = np.einsum("qd,qld->ql", vectors[active], self.centroids[new])
-        found = scores[rows, best]
-        order = np.argsort(-found, axis=1, kind="stable")
-        return best[rows, order], np.sqrt(np.maximum(0, 2 - 2 * found[rows, order]))
+            pick = np.argpartition(-waiting, min(3, waiting.shape[1] - 1), axis=1)[:, :4]
+            followed[rows, pick] = True
+            new = np.sort(self.links[found[rows, pick]].reshape(len(vectors), -1), axis=1)
+            fresh = ~seen[rows, new]
+            fresh[:, 1:] &= new[:, 1:] != new[:, :-1]
+            seen[rows, new] = True
+            row, column = np.nonzero(fresh)
+            new_scores = np.full(new.shape, -np.inf)
+            new_scores[row, column] = np.einsum("nd,nd->n", vectors[row], self.centroids[new[row, column]])
+            found, scores = np.hstack([found, new]), np.hstack([scores, new_scores])
+            followed = np.hstack([followed, ~fresh])
+        order = np.argsort(-scores, axis=1, kind="stable")[:, :width]
+        return found[rows, order], np.sqrt(np.maximum(0, 2 - 2 * scores[rows, order]))
+
+    def lists_of(self, vectors: np.ndarray, copies: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of unit ``vectors`` and the lists that hold them: the nearest one, and near ones in other directions.
+
+        A further list is left out if a chosen centroid is nearer to its centroid than the
+        vector is: a query from that side reads the chosen list too.
+        """
+        found, distance = self.nearest(vectors, copies)
+        chosen = distance <= ratio * distance[:, :1] + 1e-12
+        places = self.centroids[found]
+        between = np.sqrt(np.maximum(0, 2 - 2 * np.einsum("nid,njd->nij", places, places)))
+        for j in range(1, found.shape[1]):
+            chosen[:, j] &= ~(chosen[:, :j] & (between[:, :j, j] < distance[:, j : j + 1])).any(axis=1)
+        row, column = np.nonzero(chosen)
+        return row, found[row, column]
+
+    def lists_for(self, vectors: np.ndarray, width: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of unit ``vectors`` and the lists to read for them, those within ``ratio`` of the nearest distance."""
+        found, distance = self.nearest(vectors, width)
+        row, column = np.nonzero(distance <= ratio * distance[:, :1] + 1e-12)
+        return row, found[row, column]
+
+
+def best_matches(ids: np.ndarray, table: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pd.DataFrame:
+    """The ``k`` rows of ``table`` with the largest cosine to each query, its own id excepted; ties go to the smaller id.
+
+    One matrix product finds the candidates. Their scores are then summed one by one, so
+    that a pair has the same score whatever else is in the table.
+    """
+    found = []
+    norms, query_norms = (np.sqrt((x * x).sum(axis=1)) for x in (table, queries))
+    least = min(k, len(table))
+    step = max(1, 4_000_000 // max(1, len(table)))
+    for start in range(0, len(queries), step):
+        part = slice(start, start + step)
+        about = (queries[part] @ table.T) / (query_norms[part, None] * norms)
+        about[query_ids[part, None] == ids] = -np.inf
+        bar = np.partition(about, len(table) - least, axis=1)[:, len(table) - least]
+        row, column = np.nonzero((about >= bar[:, None] - 1e-9) & (about > -np.inf))
+        row += start
+        score = (table[column] * queries[row]).sum(axis=1) / (norms[column] * query_norms[row])
+        order = np.lexsort((ids[column], -score, row))
+        row, column, score = row[order], column[order], score[order]
+        kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+        found.append(pd.DataFrame({"query_id": query_ids[row[kept]], "vec_id": ids[column[kept]], "score": score[kept]}))
+    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
 def usable(vector: Column) -> Column:
@@ -98,72 +165,110 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 5,
     list_rows: int = 200,
-    sample_rows: int = 20_000,
-    copies: int = 4,
-    copy_ratio: float = 1.2,
-    probes: int = 256,
-    probe_ratio: float = 1.5,
+    sample_rows: int = 100_000,
+    copies: int = 2,
+    copy_ratio: float = 1.1,
+    recall: float = 0.96,
+    trial_queries: int = 64,
     seed: int = 1,
 ) -> DataFrame:
     """The ``k`` nearest of ``vectors`` (vec_id, embedding) to each of ``queries`` (same columns), its own id excepted.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine in double
     precision; ties go to the smaller id. Vectors that are null, zero or not finite take
-    no part, nor do those whose length isn't the most frequent one. Repeated rows count
-    once. Of equal vectors only the ``k + 1`` smallest ids can be among the nearest, so
-    only these are indexed. Centroids are fitted on at most ``sample_rows`` vectors.
+    no part, nor do those without an id or whose length isn't the most frequent one.
+    Repeated rows count once. Of equal vectors only the ``k + 1`` smallest ids can be among
+    the nearest, so only these are indexed.
+
+    Centroids are fitted on at most ``sample_rows`` vectors, and on no more than 16 million
+    components. Lists hold about ``list_rows`` vectors until the sample allows no more
+    centroids, and grow from there. ``trial_queries`` queries set how many lists are read,
+    so that a share ``recall`` of their true neighbours is found.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
     ship_package(spark)
     result = "query_id long, rank int, vec_id long, score double"
-    whole = vectors.select("vec_id", "embedding").where(usable(F.col("embedding")))
-    sizes = whole.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if sizes is None:
+    named = usable(F.col("embedding")) & F.col("vec_id").isNotNull()
+    whole = vectors.select("vec_id", "embedding").where(named)
+    size = whole.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    if size is None:
         return spark.createDataFrame([], result)
-    fits = F.size("embedding") == sizes["size"]
+    fits = F.size("embedding") == size["size"]
     same = Window.partitionBy("embedding").orderBy("vec_id")
     indexed = whole.where(fits).distinct().withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).drop("copy").checkpoint()
+    asked = queries.select("vec_id", "embedding").where(named & fits).distinct()
+    by_hash = F.xxhash64(F.lit(seed), "vec_id"), "vec_id"
+    trial = asked.dropDuplicates(["vec_id"]).orderBy(*by_hash).limit(trial_queries).toPandas()
+    if trial.empty:
+        return spark.createDataFrame([], result)
+    trial_ids, trial_table = trial["vec_id"].to_numpy(), _table(trial["embedding"])
     rows = indexed.count()
-    sample = indexed.select("embedding").orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(sample_rows).toArrow()
-    points = _unit(np.array(sample["embedding"].to_pylist()))
-    rng = np.random.default_rng(seed)
-    centroids = balanced_centroids(points, max(8, round(list_rows * len(points) / rows)), rng)
-    graph = spark.sparkContext.broadcast(CentroidGraph(centroids, rng))
-    slices = max(1, -(-rows * copies // (len(centroids) * list_rows * 20)))
-
-    def lists(width: int, ratio: float):
-        def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for k in range(0, len(batch), 512):
-                    part = batch.iloc[k : k + 512]
-                    found, distance = graph.value.nearest(_unit(_table(part["embedding"])), width)
-                    chosen = distance <= ratio * distance[:, :1] + 1e-12
-                    row, column = np.nonzero(chosen)
-                    yield part.iloc[row].assign(list=found[row, column])
-
-        return choose
-
-    schema = f"vec_id long, embedding {vectors.schema['embedding'].dataType.simpleString()}, list long"
-    postings = indexed.mapInPandas(lists(copies, copy_ratio), schema).withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.lit(slices)))
-    asked = queries.select("vec_id", "embedding").where(usable(F.col("embedding")) & fits).distinct()
-    every_slice = F.explode(F.expr(f"sequence(0L, {slices - 1}L)"))
-    asking = asked.mapInPandas(lists(probes, probe_ratio), schema).withColumn("slice", every_slice)
+    sampled = min(rows, sample_rows, 16_000_000 // size["size"] + 1)
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [(batch["vec_id"].to_numpy(), _unit(_table(batch["embedding"]))) for batch in batches if len(batch)]
+        if parts:
+            ids, points = (np.concatenate(part) for part in zip(*parts))
+            points = points[np.lexsort((points[:, 0], ids))]
+            centroids, sizes = balanced_centroids(points, max(8, round(list_rows * sampled / rows)), np.random.default_rng(seed))
+            yield pd.DataFrame({"centroid": list(centroids), "size": sizes})
+
+    sample = indexed.orderBy(*by_hash).limit(sampled).coalesce(1)
+    fitted = sample.mapInPandas(fit, "centroid array<double>, size long").toPandas()
+    graph = spark.sparkContext.broadcast(CentroidGraph(_table(fitted["centroid"]), np.random.default_rng(seed)))
+    # Long lists, as of vectors that differ only in length, are dealt out to several tasks.
+    slices = np.ceil(fitted["size"].to_numpy() * (rows / sampled) / (20 * max(list_rows, rows / len(fitted)))).astype(np.int64)
+    apart = np.sqrt(np.maximum(0, 2 - 2 * _unit(trial_table) @ graph.value.centroids.T))
+    apart /= np.maximum(apart.min(axis=1, keepdims=True), 1e-12)
+
+    def ratios(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The trial queries' best matches in each batch, with the ratio at which one of a match's lists is read."""
+        for batch in batches:
+            ids, table = batch["vec_id"].to_numpy(), _table(batch["embedding"])
+            matches = best_matches(ids, table, trial_ids, trial_table, k)
+            order = np.argsort(ids, kind="stable")
+            matched = table[order[np.searchsorted(ids, matches["vec_id"], sorter=order)]]
+            row, found = graph.value.lists_of(_unit(matched), copies, copy_ratio)
+            ratio = np.full(len(matches), np.inf)
+            place = {query: i for i, query in enumerate(trial_ids)}
+            query = matches["query_id"].map(place).to_numpy(np.int64)
+            np.minimum.at(ratio, row, apart[query[row], found])
+            yield matches.assign(ratio=ratio)
+
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    near = indexed.mapInPandas(ratios, "query_id long, vec_id long, score double, ratio double")
+    needed = near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("ratio").toPandas()["ratio"]
+    ratio = float(np.quantile(needed, recall, method="higher")) if len(needed) else 1.0
+    width = int((apart <= ratio + 1e-9).sum(axis=1).max() * 1.25) + 1
+
+    def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 512):
+                part = batch.iloc[start : start + 512]
+                row, found = graph.value.lists_of(_unit(_table(part["embedding"])), copies, copy_ratio)
+                posted = part.iloc[row]
+                yield posted.assign(list=found, slice=posted["hash"].to_numpy() % slices[found]).drop(columns="hash")
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 128):
+                part = batch.iloc[start : start + 128]
+                row, found = graph.value.lists_for(_unit(_table(part["embedding"])), width, ratio)
+                times = slices[found]
+                slice_ = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                yield part.iloc[np.repeat(row, times)].assign(list=np.repeat(found, times), slice=slice_)
 
     def score(posted: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(posted) and len(asked):
-            table = _table(posted["embedding"])
-            ids, norms = posted["vec_id"].to_numpy(), np.sqrt((table * table).sum(axis=1))
-            for query_id, query in zip(asked["vec_id"], _table(asked["embedding"])):
-                cosine = (table * query).sum(axis=1) / (norms * np.sqrt((query * query).sum()))
-                best = np.lexsort((ids, -cosine))[: k + 1]
-                best = best[ids[best] != query_id][:k]
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[best], "score": cosine[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        if posted.empty or asked.empty:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        pair = (part for side in (posted, asked) for part in (side["vec_id"].to_numpy(), _table(side["embedding"])))
+        return best_matches(*pair, k)
 
+    schema = f"vec_id long, embedding {vectors.schema['embedding'].dataType.simpleString()}, list long, slice long"
+    postings = indexed.withColumn("hash", F.xxhash64("vec_id")).mapInPandas(post, schema)
     keys = ["list", "slice"]
-    scored = postings.groupBy(*keys).cogroup(asking.groupBy(*keys)).applyInPandas(score, "query_id long, vec_id long, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    pairs = postings.groupBy(*keys).cogroup(asked.mapInPandas(ask, schema).groupBy(*keys))
+    scored = pairs.applyInPandas(score, "query_id long, vec_id long, score double")
     unique = scored.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return unique.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -173,6 +173,49 @@ def test_neighbours_reach_recall_and_skip_odd_vectors(spark):
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_index_of_clustered_vectors_compares_few_pairs():
+    """At the ratio that finds the neighbours, clustered vectors need a fifth of all comparisons at most."""
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(500, 32))
+    unit = neighbours._unit(centres[rng.integers(0, 500, 10_000)] + 0.5 * rng.normal(size=(10_000, 32)))
+    centroids, sizes = neighbours.balanced_centroids(unit, 100, rng)
+    assert sizes.sum() == len(unit) and sizes.max() <= 100
+    graph = neighbours.CentroidGraph(centroids, rng)
+    row, lists = graph.lists_of(unit, 2, 1.1)
+    assert set(row) == set(range(len(unit)))
+    queries = np.arange(0, len(unit), 50)
+    asked, read = graph.lists_for(unit[queries], 32, 1.1)
+    hits = compared = 0
+    for i, query in enumerate(queries):
+        candidates = row[np.isin(lists, read[asked == i])]
+        compared += len(candidates)
+        cosine = unit @ unit[query]
+        cosine[query] = -2
+        hits += len(set(np.argsort(-cosine)[:5]) & set(candidates))
+    assert hits / (5 * len(queries)) >= 0.9
+    assert compared <= len(queries) * len(unit) / 5
+
+
+def test_centroid_walk_finds_what_a_scan_finds():
+    """With more centroids than starting points, the walk has to follow links."""
+    rng = np.random.default_rng(5)
+    centroids = neighbours._unit(rng.normal(size=(6000, 12)))
+    graph = neighbours.CentroidGraph(centroids, rng)
+    asked = neighbours._unit(rng.normal(size=(200, 12)))
+    found, distance = graph.nearest(asked, 4)
+    exact = np.argsort(-(asked @ centroids.T), axis=1)[:, :4]
+    assert np.mean([len(set(a) & set(b)) / 4 for a, b in zip(found, exact)]) > 0.9
+    assert (np.diff(distance, axis=1) >= 0).all() and all(len(set(row)) == 4 for row in found)
+
+
+def test_neighbours_of_vectors_that_differ_only_in_length(spark):
+    """A third and more of all vectors with one direction tie; the smallest ids are the nearest."""
+    rows = [(i, [float(i + 1), 0.0]) for i in range(600)] + [(600 + i, [1.0, float(i + 1)]) for i in range(300)]
+    table = spark.createDataFrame([*rows, (None, [1.0, 1.0])], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, table.where("vec_id = 50"), list_rows=5).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in got] == [(i + 1, i, 1.0) for i in range(5)]
+
+
 def test_archives_are_dated_in_utc(spark, scratch_dir):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
