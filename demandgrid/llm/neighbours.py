@@ -217,8 +217,12 @@ def nearest_neighbours(
     sample = indexed.orderBy(*by_hash).limit(sampled).coalesce(1)
     fitted = sample.mapInPandas(fit, "centroid array<double>, size long").toPandas()
     graph = spark.sparkContext.broadcast(CentroidGraph(_table(fitted["centroid"]), np.random.default_rng(seed)))
-    # Long lists, as of vectors that differ only in length, are dealt out to several tasks.
-    slices = np.ceil(fitted["size"].to_numpy() * (rows / sampled) / (20 * max(list_rows, rows / len(fitted)))).astype(np.int64)
+    # Lists lie side by side on shelves of bounded length, neighbours together; a task works on one shelf, and a
+    # long list, as of vectors that differ only in length, takes up several.
+    ends = np.cumsum(fitted["size"].to_numpy() * (rows * copies / sampled))
+    shelf_rows = max(1000, 4_000_000 // size["size"])
+    last = (ends / shelf_rows).astype(np.int64)
+    first = np.concatenate([[0], last[:-1]])
     apart = np.sqrt(np.maximum(0, 2 - 2 * _unit(trial_table) @ graph.value.centroids.T))
     apart /= np.maximum(apart.min(axis=1, keepdims=True), 1e-12)
 
@@ -248,27 +252,41 @@ def nearest_neighbours(
                 part = batch.iloc[start : start + 512]
                 row, found = graph.value.lists_of(_unit(_table(part["embedding"])), copies, copy_ratio)
                 posted = part.iloc[row]
-                yield posted.assign(list=found, slice=posted["hash"].to_numpy() % slices[found]).drop(columns="hash")
+                shelf = first[found] + posted["hash"].to_numpy() % (last - first + 1)[found]
+                yield posted.assign(list=found, shelf=shelf).drop(columns="hash")
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 128):
                 part = batch.iloc[start : start + 128]
                 row, found = graph.value.lists_for(_unit(_table(part["embedding"])), width, ratio)
-                times = slices[found]
-                slice_ = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-                yield part.iloc[np.repeat(row, times)].assign(list=np.repeat(found, times), slice=slice_)
+                times = (last - first + 1)[found]
+                shelf = np.repeat(first[found] - np.cumsum(times) + times, times) + np.arange(times.sum())
+                row, found = np.repeat(row, times), np.repeat(found, times)
+                order = np.lexsort((found, shelf, row))
+                row, found, shelf = row[order], found[order], shelf[order]
+                begins = np.flatnonzero(np.r_[True, (np.diff(row) != 0) | (np.diff(shelf) != 0)])
+                yield part.iloc[row[begins]].assign(lists=np.split(found, begins[1:]), shelf=shelf[begins])
 
     def score(posted: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        if posted.empty or asked.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        pair = (part for side in (posted, asked) for part in (side["vec_id"].to_numpy(), _table(side["embedding"])))
-        return best_matches(*pair, k)
-
-    schema = f"vec_id long, embedding {vectors.schema['embedding'].dataType.simpleString()}, list long, slice long"
-    postings = indexed.withColumn("hash", F.xxhash64("vec_id")).mapInPandas(post, schema)
-    keys = ["list", "slice"]
-    pairs = postings.groupBy(*keys).cogroup(asked.mapInPandas(ask, schema).groupBy(*keys))
+        """Each query's best matches in the lists that it reads on one shelf."""
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
+        if len(posted) and len(asked):
+            ids, table = posted["vec_id"].to_numpy(), _table(posted["embedding"])
+            query_ids, query_table = asked["vec_id"].to_numpy(), _table(asked["embedding"])
+            reader = np.repeat(np.arange(len(asked)), asked["lists"].map(len))
+            readers = pd.Series(reader).groupby(np.concatenate(asked["lists"].to_numpy())).indices
+            for name, held in posted.groupby("list").indices.items():
+                if name in readers:
+                    by = reader[readers[name]]
+                    found.append(best_matches(ids[held], table[held], query_ids[by], query_table[by], k))
+        matches = pd.concat(found[1:] or found).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+        return matches.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(k)
+
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    postings = indexed.withColumn("hash", F.xxhash64("vec_id")).mapInPandas(post, f"vec_id long, embedding {kind}, list long, shelf long")
+    asking = asked.mapInPandas(ask, f"vec_id long, embedding {kind}, lists array<long>, shelf long")
+    pairs = postings.groupBy("shelf").cogroup(asking.groupBy("shelf"))
     scored = pairs.applyInPandas(score, "query_id long, vec_id long, score double")
     unique = scored.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return unique.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
