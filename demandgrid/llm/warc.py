@@ -3,8 +3,7 @@
 Of pages with equal payloads one is archived as a response, the others as revisit
 records that refer to it. Only headers (page, digest and length) are shuffled to
 find repeats. Archives are written and read by Spark, so they may lie in any
-store; a record is one line of Spark's text writer, whose line end is the empty
-lines that end a WARC record.
+store. Each record is compressed on its own, as readers that jump to a record expect.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from demandgrid.session import ensure_checkpoint_dir, ship_package
 
 _END = "\r\n"
+_MEMBER_BYTES = 1 << 23
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Tables of more rows are joined instead of sent to every executor.
 BROADCAST_ROWS = 100_000
@@ -50,6 +50,16 @@ def find_repeats(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     )
 
 
+def _members(records: pd.Series) -> pd.Series:
+    """Each record as a gzip member without its last byte, which is 0 as long as a member holds less than 16 MB.
+
+    A longer record takes several members, so that this holds for the last one.
+    """
+    return records.map(
+        lambda record: b"".join(gzip.compress(record[k : k + _MEMBER_BYTES], 6, mtime=0) for k in range(0, len(record), _MEMBER_BYTES))[:-1]
+    )
+
+
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000, records_per_file: int = 50_000) -> None:
     """Write a WARC record for every row of ``pages`` (page_id, url, html) to gzipped archives in the new folder ``path``.
 
@@ -57,6 +67,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000, records
     field. Rows that share the largest page_id of a payload are all responses.
     """
     ensure_checkpoint_dir(pages.sparkSession)
+    ship_package(pages.sparkSession)
     payload = F.coalesce(pages["html"], F.lit(""))
     hashed = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"), F.octet_length(payload).alias("bytes"))
     repeats = find_repeats(hashed, least_bytes).checkpoint()
@@ -82,8 +93,10 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000, records
         Content_Type="application/http; msgtype=response",
         Content_Length=F.octet_length(block),
     )
-    records = known.select(F.concat(F.lit(f"WARC/1.1{_END}"), header, F.lit(_END), block))
-    records.write.option("lineSep", _END * 2).option("maxRecordsPerFile", records_per_file).text(path, compression="gzip")
+    record = F.concat(F.lit(f"WARC/1.1{_END}"), header, F.lit(_END), block, F.lit(_END * 2)).cast("binary")
+    # The text writer copies bytes as they are; its line end is the last byte of each member.
+    members = known.select(F.pandas_udf(_members, "binary")(record).cast("string"))
+    members.write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_file).text(path, compression="none")
 
 
 def _records(archive: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:

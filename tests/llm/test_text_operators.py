@@ -1,7 +1,10 @@
 """Text operators on small made-up rows, odd ones included, against brute force and exact round trips."""
 
+import gzip
+import hashlib
 import os
 import random
+import zlib
 from datetime import datetime, timezone
 
 import numpy as np
@@ -223,7 +226,8 @@ def test_archives_are_dated_in_utc(spark, scratch_dir):
         warc.write_archives(spark.createDataFrame([(1, "u", "x")], "page_id long, url string, html string"), os.path.join(scratch_dir, "a"))
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
-    text = "".join(r["value"] for r in spark.read.text(os.path.join(scratch_dir, "a"), wholetext=True).collect())
+    content = spark.read.format("binaryFile").load(os.path.join(scratch_dir, "a")).first()["content"]
+    text = gzip.decompress(content).decode()
     written = datetime.fromisoformat(text.partition("WARC-Date: ")[2].partition("\r")[0])
     assert abs((datetime.now(timezone.utc) - written).total_seconds()) < 600
 
@@ -293,3 +297,26 @@ def test_models_learn_from_few_rows_and_take_odd_texts(spark):
     scores = toxic.scores(["laka zorgul mopa", "laka mopa", None, ""])
     assert scores[0] > 0.5 > max(scores[1:])
     assert ToxicityModel.fit(docs, docs.select("doc_id", F.lit(None).cast("int").alias("toxic"))).scores(["a"]).tolist() == [0.5]
+
+
+def test_each_archived_record_is_a_gzip_member(spark, scratch_dir):
+    """Records can be unpacked one by one; only one of more than 8 MB takes further members."""
+    html = ["", None, "é\0\r\n\r\n" * 400, "é\0\r\n\r\n" * 400, "<p>x</p>", "".join(map(str, range(2_900_000)))]
+    path = os.path.join(scratch_dir, "members")
+    pages = spark.createDataFrame([(i, f"u{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(pages, path)
+    members = []
+    for row in spark.read.format("binaryFile").load(path).collect():
+        rest = row["content"]
+        while rest:
+            member = zlib.decompressobj(31)
+            members.append(member.decompress(rest))
+            assert member.eof
+            rest = member.unused_data
+    assert sum(m.startswith(b"WARC/1.1\r\n") for m in members) == len(html)
+    assert len(members) == len(html) + len(html[-1]) // (1 << 23)
+    found = {r["page_id"]: r for r in warc.resolve_revisits(warc.read_archives(spark, path)).collect()}
+    for i, h in enumerate(html):
+        payload = (h or "").encode()
+        assert (found[i]["payload_bytes"], found[i]["payload_digest"]) == (len(payload), hashlib.sha1(payload).hexdigest())
+    assert [found[i]["refers_to"] for i in range(len(html))] == [None, None, 3, None, None, None]
