@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demandgrid.model import TRAIN
-from demandgrid.operators import areas
+from demandgrid.operators import areas, similarity
+from demandgrid.session import ship_package
 from demandgrid.sources.tables import store_catalog, unit_sales
 
 # The area the single-area reports look at: region 1 and its plaza "Norte".
@@ -226,3 +227,26 @@ JOIN (SELECT DISTINCT LOC, FORMATO FROM store_catalog WHERE FORMATO IS NOT NULL)
 WHERE s.Sku IS NOT NULL AND s.Fecha IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+
+def similar_stores(spark: SparkSession, root: str) -> DataFrame:
+    """The five stores whose current assortment is most similar to each store's, to lend their demand history to new stores."""
+    ship_package(spark)
+    return similarity.most_similar(similarity.current_assortments(unit_sales(spark, root)))
+
+
+SIMILAR_STORES_SQL = """
+WITH sold AS (
+    SELECT DISTINCT Loc, Sku FROM unit_sales
+    WHERE Sku IS NOT NULL AND Fecha > (SELECT max(Fecha) FROM unit_sales) - INTERVAL 28 DAY
+), sizes AS (SELECT Loc, count(*) AS n FROM sold GROUP BY Loc),
+shared AS (
+    SELECT a.Loc, b.Loc AS similar_loc, count(*) AS n
+    FROM sold a JOIN sold b ON a.Sku = b.Sku AND a.Loc <> b.Loc GROUP BY a.Loc, b.Loc
+), scored AS (
+    SELECT s.Loc, s.similar_loc, s.n::DOUBLE / (x.n + y.n - s.n) AS similarity
+    FROM shared s JOIN sizes x ON x.Loc = s.Loc JOIN sizes y ON y.Loc = s.similar_loc
+)
+SELECT Loc, row_number() OVER (PARTITION BY Loc ORDER BY similarity DESC, similar_loc)::INTEGER AS rank, similar_loc, similarity
+FROM scored QUALIFY rank <= 5
+"""

@@ -11,7 +11,7 @@ import pytest
 
 from demandgrid.functions.dates import period_labels
 from demandgrid.model import TRAIN
-from demandgrid.operators import coherent, prices, products, shifts, transfers
+from demandgrid.operators import coherent, prices, products, shifts, similarity, transfers
 from demandgrid.plans import history
 from demandgrid.streaming import silence
 
@@ -165,3 +165,21 @@ def test_silences_survive_stops_and_end_with_the_next_load(spark, scratch_dir):
     assert land((2, 12), (1, 17)) == [(1, d[10], d[17], 7), (2, d[2], d[12], 10), (3, d[11], None, 7), (3, d[3], d[10], 7)]
     silence.watch_stores(spark, source, out)
     assert len(rows(silence.silences(spark, out))) == 4
+
+
+@pytest.mark.parametrize("block_stores", [2, 100])
+def test_similar_stores_are_the_same_in_any_blocks(spark, block_stores):
+    sold = {1: {1, 2, 3, 4}, 2: {1, 2, 3}, 3: {3, 4}, 4: {9}, 5: {1, 2, 3}, 6: {9, 4}}
+    table = spark.createDataFrame([(loc, sorted(products)) for loc, products in sold.items()], "Loc long, products array<long>")
+    expected = []
+    for loc, products in sold.items():
+        scores = [(-len(products & other) / len(products | other), code) for code, other in sold.items() if code != loc and products & other]
+        expected += [(loc, i + 1, code, -score) for i, (score, code) in enumerate(sorted(scores)[:2])]
+    assert rows(similarity.most_similar(table, k=2, block_stores=block_stores)) == sorted(expected, key=repr)
+
+
+def test_current_assortments_end_with_the_last_sale(spark):
+    sales = [(1, 7, date(2024, 3, 1), 0), (1, 7, date(2024, 3, 28), -2), (1, 8, date(2024, 2, 29), 5), (2, None, date(2024, 3, 28), 1), (3, 9, None, 1)]
+    table = spark.createDataFrame(sales, "Loc long, Sku long, Fecha date, Uni long")
+    assert rows(similarity.current_assortments(table)) == [(1, [7])]
+    assert rows(similarity.most_similar(similarity.current_assortments(table.limit(0)))) == []
