@@ -2,11 +2,12 @@
 
 Data stays long and sparse until the last step. A weekly matrix is two
 aggregations: day totals per ``(Loc, Sku, Fecha)`` (the null rule is a day-level
-rule, so the day grouping cannot be skipped), then one pass per ``(Loc, Sku)``
-that adds every day total into its week's column with conditional sums. The
-narrow sales rows are partitioned by pair once, so neither step shuffles again
-and wide rows never move. Adding the zero fill afterwards is safe because absent
-days add nothing to a sum.
+rule, so the day grouping cannot be skipped), then one pivot per ``(Loc, Sku)``
+that adds every day total into its week's column. The narrow sales rows are
+partitioned by pair once, so neither step shuffles again and wide rows never
+move. There are as many partitions as the rows need, so a task's share stays the
+same size however long the history is. Adding the zero fill afterwards is safe
+because absent days add nothing to a sum.
 
 The week of a day is found through a literal array indexed by the day's offset
 in the period, so the label rule is evaluated once per period on the driver, not
@@ -15,13 +16,20 @@ once per row, and the Python label list and the column values cannot disagree.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from datetime import date
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from demandgrid.functions.dates import label_of, period_labels
 from demandgrid.model import SALES, Columns, Period
+from demandgrid.operators.ordering import partitions_for
 from demandgrid.operators.totals import daily_totals, day_total, filter_dates, split_periods
 
 KEY_COLUMNS = ("Loc", "Sku")
@@ -41,7 +49,13 @@ def week_index(day: Column | str, period: Period, week_year: str = "calendar") -
 
 def by_pair(sales: DataFrame, cols: Columns = SALES) -> DataFrame:
     """Sales partitioned by store and product, once for the day totals and the matrix built from them."""
-    return sales.repartition(cols.store, cols.product)
+    return sales.repartition(partitions_for(sales), cols.store, cols.product)
+
+
+def _week_cells(days: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """Day totals added up per ``keys`` into one column for each week position ``_w``, 0 where there is none."""
+    wide = days.groupBy(*keys).pivot("_w", list(range(len(names)))).agg(F.sum("units"))
+    return wide.select(*keys, *[F.coalesce(F.col(str(i)), F.lit(0)).cast("bigint").alias(n) for i, n in enumerate(names)])
 
 
 def weekly_matrix(
@@ -62,12 +76,7 @@ def weekly_matrix(
     days = daily_totals(by_pair(filter_dates(sales, period, cols), cols), nulls, cols).withColumn(
         "_w", week_index(cols.day, period, week_year)
     )
-    units = F.coalesce(F.col("units"), F.lit(0))
-    cells = [
-        F.coalesce(F.sum(F.when(F.col("_w") == i, units)), F.lit(0)).cast("bigint").alias(label)
-        for i, label in enumerate(labels)
-    ]
-    return days.groupBy(cols.store, cols.product).agg(*cells)
+    return _week_cells(days, [cols.store, cols.product], labels)
 
 
 def weekly_matrices(
@@ -96,12 +105,7 @@ def weekly_matrices(
             branch, week_index(cols.day, p, week_year)
         )
     width = max(len(period_labels(p, week_year)) for p in periods)
-    units = F.coalesce(F.col("units"), F.lit(0))
-    cells = [
-        F.coalesce(F.sum(F.when(F.col("_w") == i, units)), F.lit(0)).cast("bigint").alias(f"_c{i}")
-        for i in range(width)
-    ]
-    return days.withColumn("_w", index).groupBy("period", cols.store, cols.product).agg(*cells)
+    return _week_cells(days.withColumn("_w", index), ["period", cols.store, cols.product], [f"_c{i}" for i in range(width)])
 
 
 def period_matrix(combined: DataFrame, period: Period, week_year: str = "calendar", cols: Columns = SALES):
@@ -112,17 +116,50 @@ def period_matrix(combined: DataFrame, period: Period, week_year: str = "calenda
     )
 
 
-def matrix_to_long(matrix: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def matrix_to_long(
+    matrix: DataFrame,
+    keys: list[str] | None = None,
+    features: dict[str, Callable[[list[pa.Array], int], pa.Array]] | None = None,
+    lists: tuple[str, ...] = (),
+) -> DataFrame:
     """Long form of a wide matrix: ``keys, week, week_pos, units``, one row per cell.
 
-    A projection and a generator only; the matrix's partitioning is kept.
+    ``features`` add whole-number columns: each is worked out, for many pairs at once,
+    from the list of all weeks' cells and the week's position in it. ``lists`` names array
+    columns that hold one element per week; each row gets its week's. Rows neither
+    move nor sort.
     """
     keys = keys or [c for c in KEY_COLUMNS if c in matrix.columns]
-    weeks = [c for c in matrix.columns if c not in keys]
-    cells = F.array(*[F.struct(F.lit(w).alias("week"), F.col(w).alias("units")) for w in weeks])
-    return matrix.select(*keys, F.posexplode(cells).alias("week_pos", "cell")).select(
-        *keys, "cell.week", "week_pos", "cell.units"
-    )
+    features = features or {}
+    weeks = [c for c in matrix.columns if c not in keys and c not in lists]
+    types = {f.name: f.dataType for f in matrix.schema.fields}
+    schema = T.StructType([T.StructField(k, types[k]) for k in keys])
+    schema.add("week", T.StringType()).add("week_pos", T.IntegerType()).add("units", types[weeks[0]])
+    for name in features:
+        schema.add(name, T.LongType())
+    for name in lists:
+        schema.add(name, types[name].elementType)
+
+    def long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, places = batch.num_rows, range(len(weeks))
+            cells = [batch.column(w) for w in weeks]
+            rows = pa.array(np.tile(np.arange(n), len(weeks)))
+            position = pa.array(np.repeat(np.arange(len(weeks), dtype=np.int32), n))
+            columns = [batch.column(k).take(rows) for k in keys]
+            columns += [pa.array(weeks).take(position), position, pa.concat_arrays(cells)]
+            columns += [pa.concat_arrays([feature(cells, i) for i in places]) for feature in features.values()]
+            columns += [pa.concat_arrays([pc.list_element(batch.column(c), i) for i in places]) for c in lists]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return matrix.select(*keys, *weeks, *lists).mapInArrow(long, schema)
+
+
+def cells_before(cells: list[pa.Array], i: int, first: int, last: int) -> pa.Array:
+    """Sum of the cells from ``first`` to ``last`` weeks before week ``i``; null where the matrix has too few."""
+    if i < first:
+        return pa.nulls(len(cells[i]), pa.int64())
+    return reduce(pc.add_checked, cells[i - first : i - last + 1])
 
 
 def weekly_cells(

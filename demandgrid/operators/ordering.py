@@ -18,6 +18,14 @@ from demandgrid.session import ensure_checkpoint_dir
 
 _LOW_BITS = (1 << 33) - 1
 
+#: Rows that one task groups or sorts at most, unless a single key has more.
+TASK_ROWS = 500_000
+
+
+def partitions_for(rows: DataFrame, task_rows: int = TASK_ROWS) -> int:
+    """As many partitions as keep each near ``task_rows`` rows, and no fewer than there are cores; counts ``rows``."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // task_rows))
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position", dtype: str = "bigint") -> DataFrame:
     """Add a 1-based position column following ``order`` (which must be a total order)."""
