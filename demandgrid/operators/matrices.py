@@ -120,25 +120,21 @@ def matrix_to_long(
     matrix: DataFrame,
     keys: list[str] | None = None,
     features: dict[str, Callable[[list[pa.Array], int], pa.Array]] | None = None,
-    lists: tuple[str, ...] = (),
 ) -> DataFrame:
     """Long form of a wide matrix: ``keys, week, week_pos, units``, one row per cell.
 
     ``features`` add whole-number columns: each is worked out, for many pairs at once,
-    from the list of all weeks' cells and the week's position in it. ``lists`` names array
-    columns that hold one element per week; each row gets its week's. Rows neither
-    move nor sort.
+    from the list of all weeks' cells and the week's position in it. Rows
+    neither move nor sort.
     """
     keys = keys or [c for c in KEY_COLUMNS if c in matrix.columns]
     features = features or {}
-    weeks = [c for c in matrix.columns if c not in keys and c not in lists]
+    weeks = [c for c in matrix.columns if c not in keys]
     types = {f.name: f.dataType for f in matrix.schema.fields}
     schema = T.StructType([T.StructField(k, types[k]) for k in keys])
     schema.add("week", T.StringType()).add("week_pos", T.IntegerType()).add("units", types[weeks[0]])
     for name in features:
         schema.add(name, T.LongType())
-    for name in lists:
-        schema.add(name, types[name].elementType)
 
     def long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,10 +145,9 @@ def matrix_to_long(
             columns = [batch.column(k).take(rows) for k in keys]
             columns += [pa.array(weeks).take(position), position, pa.concat_arrays(cells)]
             columns += [pa.concat_arrays([feature(cells, i) for i in places]) for feature in features.values()]
-            columns += [pa.concat_arrays([pc.list_element(batch.column(c), i) for i in places]) for c in lists]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return matrix.select(*keys, *weeks, *lists).mapInArrow(long, schema)
+    return matrix.select(*keys, *weeks).mapInArrow(long, schema)
 
 
 def cells_before(cells: list[pa.Array], i: int, first: int, last: int) -> pa.Array:

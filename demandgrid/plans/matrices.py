@@ -3,22 +3,22 @@
 The training matrix has one row per store-product pair seen from 2023-02-20 to
 2024-02-18 and one column per week (52); the test matrix the same from
 2024-02-19 to 2024-05-12 (12 weeks). Week features (rolling, change, running
-totals) are windows over the long cells; the cells come out of the matrix
-aggregation already hash-partitioned by ``(Loc, Sku)``, so those windows sort
-within partitions without another shuffle.
+totals) are worked out across a pair's row of weeks before it is made long, so
+the long cells are never sorted.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid.functions.dates import period_labels
 from demandgrid.model import SALES, TEST, TRAIN, Period
 from demandgrid.operators import matrices, totals
 from demandgrid.operators.ordering import with_position
+from demandgrid.session import ship_package
 from demandgrid.sources.tables import store_catalog, unit_sales
 
 # A period that crosses a year end, to show both week-year rules side by side.
@@ -102,11 +102,6 @@ SELECT Loc, Sku, 'test_only' FROM (SELECT * FROM te EXCEPT SELECT * FROM tr)
 """
 
 
-def train_cells(spark: SparkSession, root: str) -> DataFrame:
-    """Dense long cells of the training matrix with the week's position."""
-    return matrices.weekly_cells(unit_sales(spark, root), TRAIN)
-
-
 def zero_week_share(spark: SparkSession, root: str) -> DataFrame:
     """Zero and positive weeks per training series, to tell steady from intermittent demand."""
     matrix = matrices.weekly_matrix(unit_sales(spark, root), TRAIN)
@@ -122,34 +117,27 @@ def zero_week_share(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _series_window() -> Window:
-    return Window.partitionBy(SALES.store, SALES.product).orderBy("week_pos")
+def _with_features(spark: SparkSession, root: str, features: dict) -> DataFrame:
+    """Long cells of the training matrix with features of their week, worked out from the pair's row of weeks."""
+    ship_package(spark)
+    cells = matrices.matrix_to_long(weekly_train_matrix(spark, root), [SALES.store, SALES.product], features)
+    return cells.drop("week_pos")
 
 
 def rolling_4_week_units(spark: SparkSession, root: str) -> DataFrame:
     """Trailing four-week units per training series and week."""
-    w = _series_window().rowsBetween(-3, 0)
-    return train_cells(spark, root).select(
-        SALES.store, SALES.product, "week", "units", F.sum("units").over(w).alias("rolling_4")
-    )
+    return _with_features(spark, root, {"rolling_4": lambda cells, i: matrices.cells_before(cells, i, min(i, 3), 0)})
 
 
 def week_over_week_change(spark: SparkSession, root: str) -> DataFrame:
     """Change in units from the previous week per training series and week."""
-    previous = F.lag("units").over(_series_window())
-    return (
-        train_cells(spark, root)
-        .select(SALES.store, SALES.product, "week", "units", previous.alias("previous"))
-        .withColumn("change", F.col("units") - F.col("previous"))
-    )
+    previous = {"previous": lambda cells, i: matrices.cells_before(cells, i, 1, 1)}
+    return _with_features(spark, root, previous).withColumn("change", F.col("units") - F.col("previous"))
 
 
 def cumulative_units(spark: SparkSession, root: str) -> DataFrame:
     """Running total of weekly units per training series."""
-    w = _series_window().rowsBetween(Window.unboundedPreceding, 0)
-    return train_cells(spark, root).select(
-        SALES.store, SALES.product, "week", "units", F.sum("units").over(w).alias("cumulative")
-    )
+    return _with_features(spark, root, {"cumulative": lambda cells, i: matrices.cells_before(cells, i, i, 0)})
 
 
 def sample_series_keys(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:

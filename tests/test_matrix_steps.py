@@ -1,7 +1,12 @@
 """The steps shared by all matrices: how sales are dealt to tasks, and how wide rows become long."""
 
+from datetime import date, timedelta
+
 from demandgrid.model import TRAIN
 from demandgrid.operators import matrices, ordering
+from demandgrid.plans import matrices as jobs
+
+SALES_SCHEMA = "Loc bigint, Sku bigint, Fecha date, Uni bigint, loaded_at timestamp_ntz"
 
 
 def test_partitions_follow_the_number_of_rows(spark, monkeypatch):
@@ -12,3 +17,25 @@ def test_partitions_follow_the_number_of_rows(spark, monkeypatch):
     monkeypatch.setattr(matrices, "partitions_for", lambda sales: ordering.partitions_for(sales, 20))
     sales = spark.range(1000).selectExpr("id AS Loc", "id % 7 AS Sku", "DATE '2023-03-01' AS Fecha", "1L AS Uni")
     assert matrices.weekly_matrix(sales, TRAIN).rdd.getNumPartitions() == 50
+
+
+def test_week_features_come_from_the_row_of_weeks(spark, tmp_path, capsys):
+    days = [TRAIN.start + timedelta(days=7 * i) for i in (0, 1, 2, 3, 4, 51)]
+    rows = [(1, None, day, 10**i, None) for i, day in enumerate(days)] + [(2, 5, date(2023, 2, 20), None, None)]
+    spark.createDataFrame(rows, SALES_SCHEMA).write.parquet(str(tmp_path / "unit_sales.parquet"))
+    found = {}
+    for job, name in [
+        (jobs.rolling_4_week_units, "rolling_4"),
+        (jobs.week_over_week_change, "change"),
+        (jobs.cumulative_units, "cumulative"),
+    ]:
+        result = job(spark, str(tmp_path))
+        result.explain()
+        assert "Window" not in capsys.readouterr().out
+        found[name] = {(r.Loc, r.Sku, r.week): r[name] for r in result.collect()}
+        assert len(found[name]) == 2 * 52
+    first, fifth, last = ((1, None, f"Semana_{w}") for w in ("8_2023", "12_2023", "7_2024"))
+    assert [found["rolling_4"][k] for k in (first, fifth, last)] == [1, 11110, 100000]
+    assert [found["change"][k] for k in (first, fifth, last)] == [None, 9000, 100000]
+    assert [found["cumulative"][k] for k in (first, fifth, last)] == [1, 11111, 111111]
+    assert found["cumulative"][(2, 5, "Semana_7_2024")] == 0
