@@ -13,7 +13,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
-from demandgrid.llm import search
+from demandgrid.llm import alignment, search
 from demandgrid.llm.alignment import align_tokens, byte_characters, merge_path
 from demandgrid.llm.exact import exact_copies, text_digest, track_copies
 
@@ -176,3 +176,9 @@ def test_alignment_equals_a_walk_through_the_tokens(docs):
     digests = {r["doc_id"]: r["groups"] for r in align_tokens(docs, digest=True).collect()}
     assert digests == {key: hashlib.sha256(row[4].encode()).hexdigest() if row[4] else "" for key, row in expected.items()}
     assert align_tokens(docs.limit(0)).count() == 0
+
+
+def test_aligned_blocks_are_dealt_to_more_tasks_as_they_grow_in_number(docs, monkeypatch):
+    monkeypatch.setattr(alignment, "TASK_BLOCKS", 1, raising=False)
+    found = align_tokens(docs.repartition(6, "doc_id"))
+    assert found.select(F.spark_partition_id().alias("task")).distinct().count() > 1
