@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from demandgrid.model import TRAIN
 from demandgrid.operators import matrices, ordering
 from demandgrid.plans import matrices as jobs
+from demandgrid.plans import series
 
 SALES_SCHEMA = "Loc bigint, Sku bigint, Fecha date, Uni bigint, loaded_at timestamp_ntz"
 
@@ -39,3 +40,12 @@ def test_week_features_come_from_the_row_of_weeks(spark, tmp_path, capsys):
     assert [found["change"][k] for k in (first, fifth, last)] == [None, 9000, 100000]
     assert [found["cumulative"][k] for k in (first, fifth, last)] == [1, 11111, 111111]
     assert found["cumulative"][(2, 5, "Semana_7_2024")] == 0
+
+
+def test_days_of_the_whole_history_are_pivoted_in_small_tasks(spark, monkeypatch, scratch_dir):
+    monkeypatch.setattr(series, "HISTORY_TASK_ROWS", 10, raising=False)
+    sales = spark.range(200).selectExpr("id AS Loc", "id % 7 AS Sku", "DATE '2023-03-01' + CAST(id % 3 AS INT) AS Fecha", "2L AS Uni")
+    sales.write.parquet(f"{scratch_dir}/unit_sales.parquet")
+    wide = series.pivot_daily(spark, scratch_dir)
+    assert wide.rdd.getNumPartitions() == 20
+    assert sorted(map(tuple, wide.where("Loc < 2").collect())) == [(0, 0, 2, 0, 0), (1, 1, 0, 2, 0)]
