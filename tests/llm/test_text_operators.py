@@ -211,6 +211,18 @@ def test_centroid_walk_finds_what_a_scan_finds():
     assert (np.diff(distance, axis=1) >= 0).all() and all(len(set(row)) == 4 for row in found)
 
 
+def test_wide_search_compares_every_centroid_once():
+    """Vectors without clusters need most lists, and a walk to them all takes far longer than one comparison each."""
+    rng = np.random.default_rng(6)
+    centroids = neighbours._unit(rng.normal(size=(3000, 12)))
+    graph = neighbours.CentroidGraph(centroids, rng)
+    graph.links = None
+    asked = neighbours._unit(rng.normal(size=(50, 12)))
+    found, distance = graph.nearest(asked, 2000)
+    assert (found == np.argsort(-(asked @ centroids.T), axis=1, kind="stable")[:, :2000]).all()
+    assert (np.diff(distance, axis=1) >= 0).all()
+
+
 def test_neighbours_of_vectors_that_differ_only_in_length(spark):
     """A third and more of all vectors with one direction tie; the smallest ids are the nearest."""
     rows = [(i, [float(i + 1), 0.0]) for i in range(600)] + [(600 + i, [1.0, float(i + 1)]) for i in range(300)]
