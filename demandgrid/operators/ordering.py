@@ -18,8 +18,9 @@ from demandgrid.session import ensure_checkpoint_dir
 
 _LOW_BITS = (1 << 33) - 1
 
-#: Rows that one task groups or sorts at most, unless a single key has more.
-TASK_ROWS = 500_000
+#: Rows that one task groups or sorts at most, unless a single key has more. Each may become a
+#: matrix row of its own, with a cell for every week or day of the period.
+TASK_ROWS = 100_000
 
 
 def partitions_for(rows: DataFrame, task_rows: int = TASK_ROWS) -> int:

@@ -49,3 +49,8 @@ def test_days_of_the_whole_history_are_pivoted_in_small_tasks(spark, monkeypatch
     wide = series.pivot_daily(spark, scratch_dir)
     assert wide.rdd.getNumPartitions() == 20
     assert sorted(map(tuple, wide.where("Loc < 2").collect())) == [(0, 0, 2, 0, 0), (1, 1, 0, 2, 0)]
+
+
+def test_a_task_groups_a_bounded_number_of_rows(spark):
+    """Each row may be a pair of its own, and then takes a matrix row in memory."""
+    assert ordering.partitions_for(spark.range(3_000_000)) >= 30
