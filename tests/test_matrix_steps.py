@@ -1,11 +1,12 @@
 """The steps shared by all matrices: how sales are dealt to tasks, and how wide rows become long."""
 
+import pathlib
 from datetime import date, timedelta
 
 from demandgrid.model import TRAIN
 from demandgrid.operators import matrices, ordering
+from demandgrid.plans import exports, series
 from demandgrid.plans import matrices as jobs
-from demandgrid.plans import series
 
 SALES_SCHEMA = "Loc bigint, Sku bigint, Fecha date, Uni bigint, loaded_at timestamp_ntz"
 
@@ -54,3 +55,14 @@ def test_days_of_the_whole_history_are_pivoted_in_small_tasks(spark, monkeypatch
 def test_a_task_groups_a_bounded_number_of_rows(spark):
     """Each row may be a pair of its own, and then takes a matrix row in memory."""
     assert ordering.partitions_for(spark.range(3_000_000)) >= 30
+
+
+def test_matrix_files_are_ordered_parts_of_bounded_size(spark, monkeypatch, scratch_dir):
+    monkeypatch.setattr(exports, "partitions_for", lambda rows: 12, raising=False)
+    matrix = spark.range(600).selectExpr("id % 50 AS Loc", "nullif(id, 3L) AS Sku", "1L AS Semana_8_2023")
+    exports.write_matrix(matrix, f"{scratch_dir}/matrix")
+    parts = sorted(pathlib.Path(scratch_dir, "matrix").glob("part-*"))
+    assert len(parts) == 12
+    rows = [line.split(",")[:2] for part in parts for line in part.read_text().splitlines()[1:]]
+    keys = [(int(loc), int(sku) if sku.strip('"') else 10**9) for loc, sku in rows]
+    assert len(keys) == 600 and keys == sorted(keys)
