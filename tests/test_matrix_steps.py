@@ -3,8 +3,8 @@
 import pathlib
 from datetime import date, timedelta
 
-from demandgrid.model import TRAIN
-from demandgrid.operators import matrices, ordering
+from demandgrid.model import TEST, TRAIN
+from demandgrid.operators import forecast, matrices, ordering
 from demandgrid.plans import exports, series
 from demandgrid.plans import matrices as jobs
 
@@ -57,6 +57,25 @@ def test_a_task_groups_a_bounded_number_of_rows(spark):
     assert ordering.partitions_for(spark.range(3_000_000)) >= 30
 
 
+def test_forecast_errors_need_no_wide_rows(spark, capsys):
+    days = "DATE '2023-02-20' + CAST(id % 3 * 364 AS INT) AS Fecha"
+    sales = spark.range(90).selectExpr("id % 2 AS Loc", "id % 5 AS Sku", days, "nullif(id, 4L) AS Uni")
+    errors = forecast.seasonal_naive_error(sales, TRAIN, TEST)
+    errors.explain()
+    assert "pivotfirst" not in capsys.readouterr().out
+    forecasts, actual = ({(i % 2, i % 5): 0 for i in range(90)} for _ in range(2))
+    for i in range(90):
+        if i % 3 < 2:
+            (forecasts, actual)[i % 3][i % 2, i % 5] += i
+    # The row without units voids its pair's day.
+    actual[0, 4] = 0
+    expected = {
+        loc: (sum(abs(actual[k] - forecasts[k]) for k in actual if k[0] == loc), sum(v for k, v in actual.items() if k[0] == loc))
+        for loc in (0, 1)
+    }
+    assert {r.Loc: (r.abs_error, r.actual) for r in errors.collect()} == expected
+
+
 def test_matrix_files_are_ordered_parts_of_bounded_size(spark, monkeypatch, scratch_dir):
     monkeypatch.setattr(exports, "partitions_for", lambda rows: 12, raising=False)
     matrix = spark.range(600).selectExpr("id % 50 AS Loc", "nullif(id, 3L) AS Sku", "1L AS Semana_8_2023")
