@@ -38,16 +38,16 @@ COPIES_SCHEMA = "file_name string, received_at timestamp_ntz, week_start date"
 TOTALS_SCHEMA = "Loc bigint, Sku bigint, Fecha date, units bigint, null_units bigint, lines bigint, week_start date"
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
-    _replace(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, *partitions, "batch_id")
+def write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+    replace_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, *partitions, "batch_id")
 
 
-def _replace(df: DataFrame, path: str, *partitions: str) -> None:
+def replace_partitions(df: DataFrame, path: str, *partitions: str) -> None:
     """Write ``df``, replacing only the partitions it has rows for."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
 
-def _logged(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def logged(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_table_or_empty(spark, path, schema + ", batch_id bigint")
 
 
@@ -80,7 +80,7 @@ def feed_stream(spark: SparkSession, source: str, files_per_batch: int | None =
     return reader.parquet(watch_path(source))
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, name: str):
+def run_batches(stream: DataFrame, handler, checkpoint: str, name: str):
     query = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
@@ -98,16 +98,16 @@ def _headed_lines(spark: SparkSession, batch: DataFrame, out: str, batch_id: int
     headers_path, waiting_path = os.path.join(out, "headers"), os.path.join(out, "waiting")
     before = F.col("batch_id") < batch_id
     lines, headers = batch.where("line_no != 1"), batch.where("line_no = 1")
-    earlier = _logged(spark, headers_path, FEED_SCHEMA).where(before).drop("batch_id")
+    earlier = logged(spark, headers_path, FEED_SCHEMA).where(before).drop("batch_id")
     arrived = headers.join(earlier, feed_src.COPY_KEY, "left_anti")
     known = earlier.unionByName(arrived)
-    waiting = _logged(spark, waiting_path, FEED_SCHEMA).where(before).drop("batch_id")
+    waiting = logged(spark, waiting_path, FEED_SCHEMA).where(before).drop("batch_id")
     ready = lines.join(known, feed_src.COPY_KEY, "left_semi").unionByName(
         waiting.join(arrived, feed_src.COPY_KEY, "left_semi")
     )
     parsed = feed_src.classify(ready.unionByName(known)).checkpoint()
-    _write_batch(lines.join(known, feed_src.COPY_KEY, "left_anti"), waiting_path, batch_id)
-    _write_batch(arrived, headers_path, batch_id)
+    write_batch(lines.join(known, feed_src.COPY_KEY, "left_anti"), waiting_path, batch_id)
+    write_batch(arrived, headers_path, batch_id)
     return parsed
 
 
@@ -119,23 +119,23 @@ def ingest_lines(spark: SparkSession, source: str, out: str, files_per_batch: in
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = _headed_lines(spark, batch, out, batch_id)
-        _write_batch(feed_src.accepted_lines(parsed), os.path.join(out, "accepted"), batch_id)
-        _write_batch(feed_src.rejected_lines(parsed), os.path.join(out, "quarantine"), batch_id)
+        write_batch(feed_src.accepted_lines(parsed), os.path.join(out, "accepted"), batch_id)
+        write_batch(feed_src.rejected_lines(parsed), os.path.join(out, "quarantine"), batch_id)
 
-    _run(feed_stream(spark, source, files_per_batch), handle, os.path.join(out, "_checkpoint"), "ingest_lines")
+    run_batches(feed_stream(spark, source, files_per_batch), handle, os.path.join(out, "_checkpoint"), "ingest_lines")
 
 
 def accepted_rows(spark: SparkSession, out: str) -> DataFrame:
     schema = "file_name string, received_at timestamp_ntz, line_no bigint, Loc bigint, Sku bigint, Fecha date, Uni bigint"
-    return _logged(spark, os.path.join(out, "accepted"), schema).drop("batch_id")
+    return logged(spark, os.path.join(out, "accepted"), schema).drop("batch_id")
 
 
 def quarantined_rows(spark: SparkSession, out: str) -> DataFrame:
     """Rejected lines with their reason; lines still without a header count as ``bad_header``."""
     schema = "file_name string, received_at timestamp_ntz, line_no bigint, line string, reason string"
-    rejected = _logged(spark, os.path.join(out, "quarantine"), schema).drop("batch_id")
-    waiting = _logged(spark, os.path.join(out, "waiting"), FEED_SCHEMA)
-    headers = _logged(spark, os.path.join(out, "headers"), FEED_SCHEMA)
+    rejected = logged(spark, os.path.join(out, "quarantine"), schema).drop("batch_id")
+    waiting = logged(spark, os.path.join(out, "waiting"), FEED_SCHEMA)
+    headers = logged(spark, os.path.join(out, "headers"), FEED_SCHEMA)
     headless = feed_src.classify(waiting.join(headers, feed_src.COPY_KEY, "left_anti").drop("batch_id"))
     return rejected.unionByName(feed_src.rejected_lines(headless))
 
@@ -163,12 +163,12 @@ def ingest_day_totals(spark: SparkSession, source: str, out: str, files_per_batc
             F.count(F.lit(1)).alias("lines"),
         )
         week = F.date_trunc("week", "Fecha").cast("date")
-        _write_batch(_by_week(totals.withColumn("week_start", week)), log_path, batch_id, "week_start")
+        write_batch(_by_week(totals.withColumn("week_start", week)), log_path, batch_id, "week_start")
         landed = batch.select(*feed_src.COPY_KEY, F.lit(None).cast("date").alias("week_start"))
         copies = landed.unionByName(accepted.select(*feed_src.COPY_KEY, week.alias("week_start"))).distinct()
-        _write_batch(copies, copies_path, batch_id)
+        write_batch(copies, copies_path, batch_id)
 
-        known = _logged(spark, copies_path, COPIES_SCHEMA)
+        known = logged(spark, copies_path, COPIES_SCHEMA)
         touched = known.join(known.where(F.col("batch_id") == batch_id).select("file_name"), "file_name", "left_semi")
         weeks = [row[0] for row in touched.where("week_start IS NOT NULL").select("week_start").distinct().collect()]
         if not weeks:
@@ -177,15 +177,15 @@ def ingest_day_totals(spark: SparkSession, source: str, out: str, files_per_batc
         counts = F.col("received_at") == F.col("first_received")
         # Later copies add nothing, but keep their rows: a week without other lines is then replaced too.
         current = (
-            _logged(spark, log_path, log_schema)
+            logged(spark, log_path, log_schema)
             .where(F.col("week_start").isin(weeks))
             .join(firsts, "file_name")
             .groupBy("Loc", "Sku", "Fecha", "week_start")
             .agg(*[F.sum(F.when(counts, F.col(c))).alias(c) for c in ("units", "null_units", "lines")])
         )
-        _replace(_by_week(current), os.path.join(out, "current"), "week_start")
+        replace_partitions(_by_week(current), os.path.join(out, "current"), "week_start")
 
-    _run(feed_stream(spark, source, files_per_batch), handle, os.path.join(out, "_checkpoint"), "day_totals")
+    run_batches(feed_stream(spark, source, files_per_batch), handle, os.path.join(out, "_checkpoint"), "day_totals")
 
 
 def _current(spark: SparkSession, out: str) -> DataFrame:

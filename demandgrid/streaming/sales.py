@@ -1,24 +1,33 @@
 """Streaming jobs over nightly sales loads.
 
 The source is a folder of Parquet files with the sales history's columns, each
-landed file one nightly load. Both jobs write through Spark's file sink, whose
+landed file one nightly load. Late rows are written through Spark's file sink, whose
 commit log together with the checkpoint makes the output exactly once across
-restarts.
+restarts. Weekly totals keep their open weeks in files that a replayed batch rewrites.
 """
 
 from __future__ import annotations
 
 import os
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid.model import SALES
-from demandgrid.streaming.feed import read_table_or_empty, watch_path
+from demandgrid.streaming.feed import logged, read_table_or_empty, replace_partitions, run_batches, watch_path, write_batch
 
 SALES_SCHEMA = "Loc bigint, Sku bigint, Fecha date, Uni bigint, loaded_at timestamp_ntz"
 LATE_SCHEMA = SALES_SCHEMA + ", lag_days int"
-WEEKLY_SCHEMA = "week_start date, week_end date, Loc bigint, Sku bigint, units bigint, rows bigint"
+OPEN_SCHEMA = "Loc bigint, Sku bigint, Uni bigint, week_start date"
+CLOSED_SCHEMA = "Loc bigint, Sku bigint, units bigint, rows bigint, week_start date"
+PROGRESS_SCHEMA = "latest date, closed date"
+WEEK_KEYS = ("week_start", SALES.store, SALES.product)
+
+#: Where the watermark starts, as that of Spark's own streams does.
+FIRST_DAY = date(1970, 1, 1)
+#: Rows of open weeks that one task writes or adds up, about.
+BLOCK_ROWS = 1_000_000
 
 
 def sales_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -55,57 +64,67 @@ def late_table(spark: SparkSession, out: str) -> DataFrame:
     return read_table_or_empty(spark, os.path.join(out, "late"), LATE_SCHEMA)
 
 
-def weekly_totals_by_event_time(sales: DataFrame, watermark: str = "14 days") -> DataFrame:
-    """Weekly units per store and product by sale day, closed once the watermark passes the week.
-
-    Weeks run Monday to Sunday (tumbling 7-day windows shifted 4 days from the
-    Thursday epoch). The watermark trails the latest sale day seen by
-    ``watermark``. A week is emitted once, in the first load after the
-    watermark passes its end, and its state is then released. A row of a week
-    that had already ended under the watermark of the load before the previous
-    one is dropped (Spark checks late rows against that earlier watermark, so a
-    row in the load right after an advance can still be counted); rows without
-    a sale day are dropped too.
-    """
-    # Midnight UTC of the sale day, where the windows start too, whatever the session's time zone.
-    event = F.timestamp_seconds(F.unix_date(F.col(SALES.day)) * 86400)
-
-    def day(time: str) -> Column:
-        return F.date_from_unix_date((F.unix_seconds(F.col(time)) / 86400).cast("int"))
-
-    return (
-        sales.where(F.col(SALES.day).isNotNull())
-        .withColumn("_event", event)
-        .withWatermark("_event", watermark)
-        .groupBy(F.window("_event", "7 days", "7 days", "4 days").alias("w"), SALES.store, SALES.product)
-        .agg(F.sum(SALES.units).alias("units"), F.count(F.lit(1)).alias("rows"))
-        .select(
-            day("w.start").alias("week_start"),
-            F.date_sub(day("w.end"), 1).alias("week_end"),
-            SALES.store,
-            SALES.product,
-            "units",
-            "rows",
-        )
+def _log_open_weeks(batch: DataFrame, closed: date, out: str, batch_id: int) -> date | None:
+    """Log the batch's rows by week, without those of closed weeks; returns the latest sale day of the batch."""
+    week = F.trunc(SALES.day, "week")
+    dated = batch.where(F.col(SALES.day).isNotNull()).select(week.alias("week_start"), SALES.store, SALES.product, SALES.units, SALES.day)
+    latest, rows = dated.agg(F.max(SALES.day), F.count(F.lit(1))).first()
+    still_open = dated.where(F.date_add("week_start", 7) > F.lit(closed)).drop(SALES.day)
+    parts = still_open.repartitionByRange(1 + rows // BLOCK_ROWS, *WEEK_KEYS)
+    write_batch(parts, os.path.join(out, "open"), batch_id, "week_start")
+    return latest
+
+
+def _close(spark: SparkSession, out: str, closed: date, until: date, batch_id: int) -> None:
+    """Add up the weeks that ended after ``closed`` and by ``until``, from the rows that batches up to this one logged."""
+    end = F.date_add("week_start", 7)
+    ended = logged(spark, os.path.join(out, "open"), OPEN_SCHEMA).where((end > F.lit(closed)) & (end <= F.lit(until)))
+    ended = ended.where(F.col("batch_id") <= batch_id)
+    rows = ended.count()
+    # Dealt by the keys themselves: totals need no other shuffle, and a week is written by few tasks.
+    totals = ended.repartitionByRange(1 + rows // BLOCK_ROWS, *WEEK_KEYS).groupBy(*WEEK_KEYS)
+    replace_partitions(
+        totals.agg(F.sum(SALES.units).alias("units"), F.count(F.lit(1)).alias("rows")), os.path.join(out, "weeks"), "week_start"
     )
 
 
 def close_weeks(
     spark: SparkSession, source: str, out: str, watermark: str = "14 days", files_per_batch: int | None = None
 ) -> None:
-    """Append closed weeks to ``out/weeks``; stops when all landed loads are read."""
-    query = (
-        weekly_totals_by_event_time(sales_stream(spark, source, files_per_batch), watermark)
-        .writeStream.format("parquet")
-        .option("path", os.path.join(out, "weeks"))
-        .option("checkpointLocation", os.path.join(out, "_checkpoint"))
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .queryName("weekly_totals_watermark")
-        .start()
-    )
-    query.awaitTermination()
+    """Add closed weeks' units per store and product to ``out/weeks``; stops when all landed loads are read.
+
+    Weeks run Monday to Sunday. The watermark trails the latest sale day of all loads
+    by ``watermark``. A week is closed once, in the first load after the watermark
+    passes its end or when no load is left. Rows of a closed week come too late and are
+    dropped; so are rows without a sale day.
+
+    Open weeks wait in files, not in memory, so a first load may hold the whole history. Each
+    batch reads only what earlier ones recorded, and a replay rewrites its own partitions.
+    """
+
+    def progress(before: int | None = None) -> tuple[date | None, date, date, int | None]:
+        """The latest sale day, the watermark, the day by which ended weeks are closed, and the last batch."""
+        known = logged(spark, os.path.join(out, "progress"), PROGRESS_SCHEMA)
+        known = known if before is None else known.where(F.col("batch_id") < before)
+        passed = F.expr(f"CAST(CAST(MAX(latest) AS TIMESTAMP_NTZ) - INTERVAL {watermark} AS DATE)")
+        latest, day, closed, last = known.agg(F.max("latest"), passed, F.max("closed"), F.max("batch_id")).first()
+        return latest, max(day or FIRST_DAY, FIRST_DAY), closed or FIRST_DAY, last
+
+    def close(latest: date | None, passed: date, closed: date, batch_id: int) -> None:
+        if passed > closed:
+            _close(spark, out, closed, passed, batch_id)
+        write_batch(spark.createDataFrame([(latest, max(passed, closed))], PROGRESS_SCHEMA), os.path.join(out, "progress"), batch_id)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _, passed, closed, _ = progress(batch_id)
+        close(_log_open_weeks(batch, closed, out, batch_id), passed, closed, batch_id)
+
+    run_batches(sales_stream(spark, source, files_per_batch), handle, os.path.join(out, "_checkpoint"), "weekly_totals_watermark")
+    latest, passed, closed, last = progress()
+    if passed > closed:
+        close(latest, passed, closed, last)
 
 
 def closed_weeks(spark: SparkSession, out: str) -> DataFrame:
-    return read_table_or_empty(spark, os.path.join(out, "weeks"), WEEKLY_SCHEMA)
+    weeks = read_table_or_empty(spark, os.path.join(out, "weeks"), CLOSED_SCHEMA)
+    return weeks.select("week_start", F.date_add("week_start", 6).alias("week_end"), SALES.store, SALES.product, "units", "rows")

@@ -144,3 +144,22 @@ def _check_late_arrivals_and_watermark(spark, scratch_dir):
     assert (date(2024, 3, 4), 2) not in weeks
     assert all(k[0].weekday() == 0 for k in weeks)
     assert sales_stream.closed_weeks(spark, weeks_out).where(F.col("week_start") >= date(2024, 4, 1)).count() == 0
+
+
+def test_open_weeks_wait_in_files(spark, scratch_dir):
+    """A row that comes in the load after the watermark passed its week still counts, a later one does not."""
+    source, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "weeks")
+    os.makedirs(source)
+    loads = [[(1, 7, date(2024, 3, 4), 5), (1, None, date(2024, 3, 5), None)], [(1, 7, date(2024, 4, 1), 2)]]
+    loads += [[(1, 7, date(2024, 3, 6), 10)], [(1, 7, date(2024, 3, 7), 100), (1, 7, date(2024, 4, 22), 3)]]
+    for i, load in enumerate(loads):
+        _land(spark, [(*row, None) for row in load], SALES_SCHEMA, scratch_dir, f"n{i}")
+    sales_stream.close_weeks(spark, source, out, files_per_batch=1)
+    expected = [(date(2024, 3, 4), date(2024, 3, 10), 1, None, None, 1), (date(2024, 3, 4), date(2024, 3, 10), 1, 7, 15, 2)]
+    expected.append((date(2024, 4, 1), date(2024, 4, 7), 1, 7, 2, 1))
+    assert sorted(map(tuple, sales_stream.closed_weeks(spark, out).collect()), key=str) == sorted(expected, key=str)
+    _land(spark, [(1, 7, date(2024, 4, 2), 9, None), (1, 7, date(2024, 5, 13), 1, None)], SALES_SCHEMA, scratch_dir, "n4")
+    sales_stream.close_weeks(spark, source, out)
+    expected.append((date(2024, 4, 22), date(2024, 4, 28), 1, 7, 3, 1))
+    assert sorted(map(tuple, sales_stream.closed_weeks(spark, out).collect()), key=str) == sorted(expected, key=str)
+    assert not os.path.exists(os.path.join(out, "_checkpoint", "state"))
