@@ -46,9 +46,6 @@ def holding(rows: DataFrame, found: DataFrame, key: str, day: str, name: str) ->
 
 def on_days(found: DataFrame, days: list[date], name: str) -> DataFrame:
     """The values that hold on each of ``days``, as one array per key, aligned with ``days``; null where none does."""
-    listed = F.array(*[F.lit(d) for d in days])
-    held = F.transform(listed, lambda d: (d >= F.col("since")) & (F.col("until").isNull() | (d < F.col("until"))))
-    places = F.filter(F.sequence(F.lit(0), F.lit(len(days) - 1)), lambda i: F.get(held, i))
-    known = found.select("key", F.explode(places).alias("i"), "value")
-    by_place = known.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("i", "value"))).alias("m"))
-    return by_place.select("key", F.array(*[F.try_element_at("m", F.lit(i)) for i in range(len(days))]).alias(name))
+    held = [F.when((F.col("since") <= F.lit(d)) & (F.col("until").isNull() | (F.col("until") > F.lit(d))), F.col("value")) for d in days]
+    # Spans of a key do not overlap, so there is one value at most.
+    return found.groupBy("key").agg(F.array(*map(F.max, held)).alias(name))

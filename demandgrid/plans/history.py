@@ -123,7 +123,8 @@ def training_table(sales: DataFrame, listings: DataFrame, stores: DataFrame, pro
     """Per store, product and week of a period: the units, what was known before the week, and what describes the pair.
 
     Past units come from the pair's own row of the weekly matrix, and prices from one array per
-    product, so nothing is joined week by week.
+    product, so nothing is joined week by week. There are far fewer stores and products than
+    pairs: they are sent to all tasks, and the wide matrix rows stay where they are.
     """
     labels = period_labels(period)
     matrix = weekly_matrix(sales, period).select(SALES.store, SALES.product, F.array(*labels).alias("_cells"))
@@ -131,10 +132,10 @@ def training_table(sales: DataFrame, listings: DataFrame, stores: DataFrame, pro
     formats = stores.groupBy(F.col("LOC").alias("_store")).agg(F.min("FORMATO").alias("FORMATO"))
     categories = products.groupBy(F.col("SKU").alias("_product")).agg(F.min("CATEGORIA").alias("CATEGORIA"))
     described = (
-        matrix.join(price, F.col(SALES.product) == F.col("_sku"), "left")
-        .join(store_areas(stores), F.col(SALES.store) == F.col("_loc"), "left")
-        .join(formats, F.col(SALES.store) == F.col("_store"), "left")
-        .join(categories, F.col(SALES.product) == F.col("_product"), "left")
+        matrix.join(F.broadcast(price), F.col(SALES.product) == F.col("_sku"), "left")
+        .join(F.broadcast(store_areas(stores)), F.col(SALES.store) == F.col("_loc"), "left")
+        .join(F.broadcast(formats), F.col(SALES.store) == F.col("_store"), "left")
+        .join(F.broadcast(categories), F.col(SALES.product) == F.col("_product"), "left")
     )
     weeks = described.select("*", F.posexplode(F.array(*map(F.lit, labels))).alias("_i", "week"))
     i, cells = F.col("_i"), F.col("_cells")

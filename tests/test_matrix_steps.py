@@ -1,11 +1,11 @@
 """The steps shared by all matrices: how sales are dealt to tasks, and how wide rows become long."""
 
 import pathlib
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from demandgrid.model import TEST, TRAIN
 from demandgrid.operators import forecast, matrices, ordering
-from demandgrid.plans import exports, series
+from demandgrid.plans import exports, history, series
 from demandgrid.plans import matrices as jobs
 
 SALES_SCHEMA = "Loc bigint, Sku bigint, Fecha date, Uni bigint, loaded_at timestamp_ntz"
@@ -85,3 +85,27 @@ def test_matrix_files_are_ordered_parts_of_bounded_size(spark, monkeypatch, scra
     rows = [line.split(",")[:2] for part in parts for line in part.read_text().splitlines()[1:]]
     keys = [(int(loc), int(sku) if sku.strip('"') else 10**9) for loc, sku in rows]
     assert len(keys) == 600 and keys == sorted(keys)
+
+
+def test_training_table_leaves_wide_rows_in_place(spark, capsys):
+    """Even if catalogues count as large: only the sales are dealt out, never the matrix rows made from them."""
+    sales = spark.createDataFrame([(1, 5, TRAIN.start + timedelta(days=7 * i), 10**i, None) for i in range(6)] + [(2, None, TRAIN.start, 3, None)], SALES_SCHEMA)
+    issued = [(5, date(2023, 1, 1), 2.5, datetime(2023, 1, 1)), (5, date(2023, 3, 6), 4.0, datetime(2023, 3, 1)), (5, date(2023, 3, 20), None, datetime(2023, 3, 1))]
+    listings = spark.createDataFrame(issued, "SKU long, VIGENTE_DESDE date, PRECIO double, PUBLICADO timestamp_ntz")
+    stores = spark.createDataFrame([(1, 3, "Norte", "b"), (1, 3, "Norte", "a")], "LOC long, REGION long, PLAZA string, FORMATO string")
+    products = spark.createDataFrame([(5, "x"), (5, None)], "SKU long, CATEGORIA string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        table = history.training_table(sales, listings, stores, products)
+        table.explain()
+        rows = {(r.Loc, r.week): tuple(r)[3:] for r in table.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert len(rows) == 2 * 52
+    about = (3, "Norte", "a", "x")
+    assert rows[1, "Semana_8_2023"] == (1, None, None, 2.5, *about)
+    assert rows[1, "Semana_11_2023"] == (1000, 100, None, 4.0, *about)
+    assert rows[1, "Semana_12_2023"] == (10000, 1000, 1111, None, *about)
+    assert rows[2, "Semana_9_2023"] == (0, 3, None, None, None, None, None, None)
